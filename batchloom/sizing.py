@@ -1,0 +1,34 @@
+"""Size checks that decide whether a side of a join may be broadcast.
+
+A broadcast copies a table to every executor, so it is only chosen for a
+side whose size has been checked: by counting at most ``max_rows + 1`` rows
+(a bounded job) or from the optimizer's estimate of the bytes scanned.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound for lookup tables that are broadcast to every task.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most one more."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's estimate of the bytes behind ``df``'s optimized plan."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(str(stats.sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its row count is checked to be small.
+
+    Otherwise it is left to the planner and adaptive execution, which fall
+    back to a shuffled join.
+    """
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
