@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchloom.functions._util import as_col
+from batchloom.session import checkpoint_dir
 from batchloom.sizing import DEFAULT_MAX_BROADCAST_ROWS, row_count_at_most
 
 _PID, _ROW, _LOCAL, _BASE = "__pid", "__row", "__local", "__base"
@@ -31,18 +32,21 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 def _indexed(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     """Range-partition and sort by ``order``; add partition id and local index.
 
-    ``order`` must be a total order of the rows that matter: rows equal in
-    every order key must be interchangeable, so that recomputing a
-    partition gives the same local indexes.
+    Range bounds come from a sample whose rows depend on arrival order, so
+    the indexed rows are checkpointed once (into the shared checkpoint
+    folder) and every later branch reads the same partitions. Rows equal in
+    every order key must be interchangeable.
     """
     n = _partitions(df, partitions)
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     pid = F.spark_partition_id()
-    return ordered.select(
+    indexed = ordered.select(
         "*",
         pid.alias(_PID),
         (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias(_LOCAL),
     )
+    checkpoint_dir(df.sparkSession)
+    return indexed.checkpoint(eager=True)
 
 
 def _with_global_position(indexed: DataFrame, out: str) -> DataFrame:
@@ -102,27 +106,22 @@ def with_group_position(
     return result.drop(_PID, _LOCAL, _BASE, "__global", "__group_start")
 
 
-def top_k(df: DataFrame, order: list, k: int, out: str = "position", lowest_first: bool = True) -> DataFrame:
+def top_k(df: DataFrame, order: list, k: int, out: str = "position", numbered_by: list | None = None) -> DataFrame:
     """The first ``k`` rows in ``order`` (a list of sort columns), numbered.
 
     Spark plans ``orderBy().limit()`` as ``TakeOrderedAndProject``: each task
-    keeps its best ``k`` and only those are merged. With ``lowest_first``
-    the chosen rows are numbered in the reverse order, lowest first, as a
-    drained min-heap emits them; otherwise position 1 is the first in
-    ``order``.
+    keeps its best ``k`` and only those are merged. Position 1 is the first
+    row in ``numbered_by`` (default: ``order``); passing an ascending order
+    numbers the kept rows lowest first, as a drained min-heap emits them.
     """
     if k <= 0:
         raise ValueError("k must be positive")
     order_cols = [as_col(c) for c in order]
+    number_cols = [as_col(c) for c in (numbered_by or order)]
     best = df.orderBy(*order_cols).limit(k)
-    # ``best`` holds at most k rows, so windows without partitions are cheap.
-    numbered = best.withColumn("__pos", F.row_number().over(Window.orderBy(*order_cols)))
-    if lowest_first:
-        everything = Window.partitionBy(F.lit(1))
-        numbered = numbered.withColumn(
-            "__pos", F.count(F.lit(1)).over(everything) + 1 - F.col("__pos")
-        )
-    return numbered.withColumn(out, F.col("__pos").cast("int")).drop("__pos")
+    # ``best`` holds at most k rows, so a window without partitions is cheap.
+    numbered = best.withColumn(out, F.row_number().over(Window.orderBy(*number_cols)).cast("int"))
+    return numbered
 
 
 def secondary_sort(df: DataFrame, group: list[str], order: list, partitions: int | None = None) -> DataFrame:

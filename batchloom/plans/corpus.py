@@ -58,7 +58,7 @@ def sorted_word_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_words(spark: SparkSession, tables: str, k: int = 25) -> DataFrame:
     counts = word_counts(corpus(spark, tables))
-    best = top_k(counts, [F.desc("count"), F.asc("word")], k, out="rank", lowest_first=False)
+    best = top_k(counts, [F.desc("count"), F.asc("word")], k, out="rank")
     return best.select("rank", "word", "count")
 
 

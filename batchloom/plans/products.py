@@ -189,7 +189,7 @@ def products_by_code_order(spark: SparkSession, tables: str) -> DataFrame:
 
 def _top_priced(products: DataFrame, k: int) -> DataFrame:
     priced = products.where(F.col("price").isNotNull()).select(*PRODUCT_COLUMNS)
-    return top_k(priced, [F.desc("price"), F.asc("product_id")], k, out="position", lowest_first=True)
+    return top_k(priced, [F.desc("price"), F.asc("product_id")], k, out="position", numbered_by=["price", "product_id"])
 
 
 def top_priced_products(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
@@ -198,7 +198,7 @@ def top_priced_products(spark: SparkSession, tables: str, k: int = 10) -> DataFr
 
 def top_priced_products_named(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     priced = _products(spark, tables).where(F.col("price").isNotNull()).select(*PRODUCT_COLUMNS)
-    best = top_k(priced, [F.desc("price"), F.asc("product_id")], k, out="rank", lowest_first=False)
+    best = top_k(priced, [F.desc("price"), F.asc("product_id")], k, out="rank")
     named = lookup(best, _codes(spark, tables), "code", "name", "entry_id", strategy="broadcast")
     return named.select("rank", "product_id", "price", "code", "name")
 

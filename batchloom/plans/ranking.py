@@ -45,5 +45,5 @@ def pagerank_30_rounds(spark: SparkSession, tables: str, state_dir: str | None =
 
 def top_ranked_nodes(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     ranks = pagerank(_edges(spark, tables), ITERATIONS, DAMPING)
-    best = top_k(ranks, [F.desc("rank"), F.asc("node")], k, out="rank_pos", lowest_first=False)
+    best = top_k(ranks, [F.desc("rank"), F.asc("node")], k, out="rank_pos")
     return best.select("rank_pos", "node", "rank")

@@ -33,7 +33,8 @@ def salary_selection(lines: DataFrame, threshold: int = SALARY_THRESHOLD) -> Dat
 def top_salaries(lines: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` best-paid records, numbered lowest salary first."""
     order = [F.desc("salary"), F.asc("emp_id"), F.asc("dept_id"), F.asc("emp_info")]
-    best = top_k(staff(lines), order, k, out="position", lowest_first=True)
+    lowest_first = [F.asc("salary"), F.asc("emp_id"), F.asc("dept_id"), F.asc("emp_info")]
+    best = top_k(staff(lines), order, k, out="position", numbered_by=lowest_first)
     return best.select("position", "emp_id", "dept_id", "salary", "emp_info")
 
 
