@@ -46,7 +46,7 @@ def read_adjacency(lines: DataFrame, line: str = "line") -> DataFrame:
     t = tokens(line)
     return lines.where(F.size(t) >= 2).select(
         F.get(t, 0).cast("bigint").alias("src"),
-        F.explode(F.slice(t, 2, F.size(t) - 1)).cast("bigint").alias("dst"),
+        F.explode(F.transform(F.slice(t, 2, F.size(t) - 1), lambda x: x.cast("bigint"))).alias("dst"),
     )
 
 
