@@ -1,7 +1,7 @@
 """Command-line entry: ``python -m batchloom <job> <input> <output> [options]``.
 
-Every job reads folders of UTF-8 text files and writes text results, as the
-original batch programs did. Run with ``--help`` for the list of jobs.
+Every job reads folders of UTF-8 text files and writes text results. Run with
+``--help`` for the list of jobs.
 """
 
 from __future__ import annotations
