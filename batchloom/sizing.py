@@ -32,3 +32,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     back to a shuffled join.
     """
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+# Scans at least this large (compressed bytes) are worth spreading over the cores.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def spread_small_scan(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small file with one row group is read by one task, which leaves the
+    CPU-heavy per-line work (tokenizing, parsing) on one core. When the scan
+    has fewer partitions than the default parallelism and holds at least
+    ``min_bytes``, its rows are dealt round-robin across the cores; large
+    inputs already arrive in many splits and are left alone, so no shuffle
+    is added where the data is big.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores or estimated_bytes(df) < min_bytes:
+        return df
+    return df.repartition(cores)

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from batchloom.sizing import spread_small_scan
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """The table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    A small table read as fewer partitions than there are cores is spread
+    over them (see :func:`batchloom.sizing.spread_small_scan`).
+    """
+    return spread_small_scan(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
