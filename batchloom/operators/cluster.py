@@ -39,18 +39,22 @@ def distance_to(coords: list[str], center: tuple[float, ...]) -> Column:
     return F.sqrt(squared_distance_to(coords, center))
 
 
-def nearest(coords: list[str], centers: Centers) -> Column:
-    """``struct(distance, cluster)`` of the nearest centre; a tie goes to the lowest index."""
-    options = [F.struct(distance_to(coords, c).alias("distance"), F.lit(i).alias("cluster")) for i, c in enumerate(centers)]
-    return options[0] if len(options) == 1 else F.least(*options)
+def distances_to(coords: list[str], centers: Centers) -> Column:
+    """Array of the Euclidean distances from the row's point to every centre."""
+    return F.array(*[distance_to(coords, c) for c in centers])
+
+
+def nearest_in(distances: Column) -> Column:
+    """0-based index of the smallest distance; the lowest index wins a tie."""
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def assign_clusters(points: DataFrame, centers: Centers, coords: list[str], out: str = "cluster") -> DataFrame:
-    """Add ``out`` (nearest centre index) and ``distance`` to it."""
-    best = nearest(coords, centers)
-    return points.withColumn("__best", best).withColumn(out, F.col("__best.cluster")).withColumn(
-        "distance", F.col("__best.distance")
-    ).drop("__best")
+    """Add ``out`` (nearest centre index, ties to the lowest) and ``distance`` to it."""
+    staged = points.withColumn("__d", distances_to(coords, centers))
+    return staged.withColumn(out, nearest_in(F.col("__d"))).withColumn(
+        "distance", F.array_min("__d")
+    ).drop("__d")
 
 
 @dataclass
@@ -90,14 +94,14 @@ def round_costs(points: DataFrame, start: Centers, rounds: list[Round], coords:
     the centres round r produced. All rounds are costed in one pass.
     """
     before = [start] + [r.centers for r in rounds[:-1]]
+    staged = points
+    for i, prev in enumerate(before):
+        staged = staged.withColumn(f"__a{i}", nearest_in(distances_to(coords, prev)))
     exprs = []
-    for i, (prev, rnd) in enumerate(zip(before, rounds)):
-        cluster = nearest(coords, prev)["cluster"]
-        chosen = F.lit(0.0)
-        for j in reversed(range(len(rnd.centers))):
-            chosen = F.when(cluster == j, squared_distance_to(coords, rnd.centers[j])).otherwise(chosen)
-        exprs.append(F.sum(chosen).alias(f"cost{i}"))
-    row = points.agg(*exprs).collect()[0]  # one row
+    for i, rnd in enumerate(rounds):
+        updated = F.array(*[squared_distance_to(coords, c) for c in rnd.centers])
+        exprs.append(F.sum(F.get(updated, F.col(f"__a{i}"))).alias(f"cost{i}"))
+    row = staged.agg(*exprs).collect()[0]  # one row
     return [float(row[f"cost{i}"] or 0.0) for i in range(len(rounds))]
 
 
