@@ -108,7 +108,9 @@ def lookup(
     dim = latest_per_key(right, on, order_by, [value]).select(on, value)
     left_cols = left.columns
     if strategy == "broadcast":
-        if row_count_at_most(dim, max_broadcast_rows):
+        # The reduced side has at most as many rows as ``right``, whose bound
+        # is checked with a count that stops after ``max_broadcast_rows + 1``.
+        if row_count_at_most(right, max_broadcast_rows):
             return left.join(F.broadcast(dim), on, "left").select(*left_cols, value)
         strategy = "shuffle"
     if strategy == "shuffle":

@@ -16,6 +16,7 @@ from batchloom.functions import (
     decimal_or_null,
     fields,
     integer_or_null,
+    java_quote,
     parse_date,
     strip,
     weekday_label,
@@ -136,3 +137,56 @@ def parse_videos(lines: DataFrame) -> DataFrame:
         F.col("rating").isNull(), F.lit("rating")
     )
     return out.withColumn("reject", reject).drop("_n")
+
+
+def read_records(
+    lines: DataFrame,
+    sep: str,
+    schema: list[tuple[str, str]],
+    collapse: bool = False,
+    trim: bool = False,
+    on_bad: str = "quarantine",
+    line: str = "line",
+) -> DataFrame:
+    """Typed scan of separated records, picking fields by position.
+
+    ``schema`` lists ``(name, type)`` for the leading fields; types are
+    ``string``, ``int``, ``bigint``, ``double`` or ``date`` (month/day/year).
+    With ``collapse`` empty pieces are dropped first, so later fields shift
+    left; otherwise inner empty fields keep their position and trailing ones
+    are dropped. ``trim`` strips U+0000-U+0020 from every field. A line with
+    too few fields or a field that does not convert gets a ``reject`` reason
+    (``fields`` or the field name); ``on_bad="drop"`` removes such lines and
+    ``"fail"`` raises on the first one when the result is computed.
+    """
+    pieces = F.array_remove(F.split(F.col(line), java_quote(sep), -1), "") if collapse else fields(line, sep)
+    staged = lines.withColumn("__f", pieces)
+    converted, reasons = [], []
+    for i, (name, type_name) in enumerate(schema):
+        raw = F.get(F.col("__f"), i)
+        raw = strip(raw) if trim else raw
+        if type_name == "string":
+            value = raw
+        elif type_name in ("int", "bigint"):
+            value = integer_or_null(raw, type_name)
+        elif type_name == "double":
+            value = decimal_or_null(raw)
+        elif type_name == "date":
+            value = parse_date(raw)
+        else:
+            raise ValueError(f"unsupported field type {type_name!r}")
+        converted.append(value.alias(name))
+        if type_name != "string":
+            reasons.append((name, value))
+    out = staged.select(*lines.columns, F.size("__f").alias("__n"), *converted)
+    reject = F.when(F.col("__n") < len(schema), F.lit("fields"))
+    for name, _ in reasons:
+        reject = reject.when(F.col(name).isNull(), F.lit(name))
+    out = out.withColumn("reject", reject).drop("__n")
+    if on_bad == "drop":
+        return out.where(F.col("reject").isNull()).drop("reject")
+    if on_bad == "fail":
+        # A filter is never pruned away, so the check runs on every line.
+        bad = F.raise_error(F.concat(F.lit("bad record: "), F.col(line))).cast("boolean")
+        return out.where(F.when(F.col("reject").isNull(), F.lit(True)).otherwise(bad)).drop("reject")
+    return out
