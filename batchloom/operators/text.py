@@ -91,14 +91,26 @@ def token_offsets(lines: DataFrame, line: str = "line") -> DataFrame:
 def inverted_index(offsets: DataFrame) -> DataFrame:
     """``(word, postings)``: each word's ``(file_name, offset)`` pairs, sorted.
 
-    Postings are sorted by file name in binary order, then offset. The whole
-    list of a word is one row, so for very frequent words at large scale
-    prefer the flat :func:`token_offsets` table, or :func:`document_frequency`.
+    Postings are sorted by file name in binary order, then offset. Offsets
+    are first collected and sorted per (word, file), which spreads a very
+    frequent word over as many tasks as it has files; the final step per
+    word only orders those per-file chunks by file name and concatenates
+    them. The whole list of a word is still one row, so at a scale where
+    one word's postings exceed a row, use the flat :func:`token_offsets`
+    table or :func:`document_frequency` instead.
     """
-    return offsets.groupBy("word").agg(
-        F.sort_array(F.collect_list(F.struct("file_name", "offset"))).alias("postings")
+    per_file = offsets.groupBy("word", "file_name").agg(F.sort_array(F.collect_list("offset")).alias("__offsets"))
+    per_word = per_file.groupBy("word").agg(
+        F.sort_array(F.collect_list(F.struct("file_name", "__offsets"))).alias("__chunks")
     )
 
+    def postings_of(chunk):
+        return F.transform(
+            chunk["__offsets"], lambda o: F.struct(chunk["file_name"].alias("file_name"), o.alias("offset"))
+        )
+
+    return per_word.select("word", F.flatten(F.transform("__chunks", postings_of)).alias("postings"))
+
 
 def render_postings(postings) -> "F.Column":
     """Postings as ``file: offset `` items, each followed by one space."""

@@ -217,3 +217,15 @@ def test_kmeans_fixture(spark):
     assert last.sizes == [3, 2, 0]
     assert math.isclose(last.centers[0][0], 5 / 3) and math.isclose(last.centers[0][1], 7 / 3)
     assert last.centers[1] == (5.0, 6.0) and last.centers[2] == (100.0, 100.0)
+
+
+def test_pagerank_resumes_from_the_last_finished_round(spark, tmp_path):
+    edges = spark.createDataFrame([(0, 1), (0, 2), (1, 2), (2, 1), (2, 3)], "src long, dst long")
+    state = str(tmp_path / "rounds")
+    pagerank(edges, 2, 0.85, n=4, state_dir=state)
+    assert sorted(p.name for p in (tmp_path / "rounds").iterdir()) == ["round=1", "round=2"]
+    resumed = {r.node: r.rank for r in pagerank(edges, 3, 0.85, n=4, state_dir=state).collect()}
+    fresh = {r.node: r.rank for r in pagerank(edges, 3, 0.85, n=4).collect()}
+    assert resumed.keys() == fresh.keys()
+    assert all(math.isclose(resumed[k], fresh[k], abs_tol=1e-12) for k in fresh)
+    assert math.isclose(resumed[2], 0.3946328125, abs_tol=1e-12)
