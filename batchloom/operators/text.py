@@ -88,6 +88,18 @@ def token_offsets(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
+def postings_by_file(offsets: DataFrame) -> DataFrame:
+    """``(word, file_name, postings, offsets)``: a word's sorted offsets within one file.
+
+    One row per (word, file) pair: its number of postings and their offsets
+    in ascending order. A row is bounded by one file's text, so this form of
+    the index stays usable for very frequent words.
+    """
+    return offsets.groupBy("word", "file_name").agg(
+        F.count(F.lit(1)).alias("postings"), F.sort_array(F.collect_list("offset")).alias("offsets")
+    )
+
+
 def inverted_index(offsets: DataFrame) -> DataFrame:
     """``(word, postings)``: each word's ``(file_name, offset)`` pairs, sorted.
 

@@ -114,6 +114,10 @@ def token_offsets(spark: SparkSession, tables: str) -> DataFrame:
     return T.token_offsets(corpus(spark, tables))
 
 
+def postings_by_file(spark: SparkSession, tables: str) -> DataFrame:
+    return T.postings_by_file(T.token_offsets(corpus(spark, tables)))
+
+
 def document_frequency(spark: SparkSession, tables: str) -> DataFrame:
     return T.document_frequency(T.token_offsets(corpus(spark, tables)))
 

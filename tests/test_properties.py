@@ -110,3 +110,17 @@ def test_sorted_positions_are_dense(spark, data_dir):
     df = corpus.sorted_word_counts(spark, f"{data_dir}/sf0.01")
     n = df.count()
     assert df.agg(F.min("position"), F.max("position")).first() == (1, n)
+
+
+def test_postings_by_file_regroup_into_the_index(spark, data_dir):
+    from batchloom.operators.text import inverted_index, postings_by_file
+
+    lines = table(spark, f"{data_dir}/sf0.01", "corpus_lines")
+    offsets = token_offsets(lines)
+    per_file = postings_by_file(offsets)
+    rebuilt = {}
+    for r in per_file.collect():
+        assert r.postings == len(r.offsets) and r.offsets == sorted(r.offsets)
+        rebuilt.setdefault(r.word, []).extend((r.file_name, o) for o in r.offsets)
+    index = {r.word: [tuple(p) for p in r.postings] for r in inverted_index(offsets).collect()}
+    assert {w: sorted(p) for w, p in rebuilt.items()} == index
