@@ -20,10 +20,6 @@ from batchloom.sizing import DEFAULT_MAX_BROADCAST_ROWS, row_count_at_most
 JOIN_KINDS = ("inner", "left", "right", "full")
 
 
-def _small(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if max_rows and row_count_at_most(df, max_rows) else df
-
-
 def _typed_nulls(df: DataFrame, cols: list[str]) -> list:
     types = dict(df.dtypes)
     return [F.lit(None).cast(types[c]).alias(c) for c in cols]
@@ -45,7 +41,8 @@ def join(
         raise ValueError(f"unknown join kind {how!r}")
     left_cols = [c for c in left.columns if c != on]
     right_cols = [c for c in right.columns if c != on]
-    r = _small(right, max_broadcast_rows)
+    small_right = bool(max_broadcast_rows) and row_count_at_most(right, max_broadcast_rows)
+    r = F.broadcast(right) if small_right else right
     matched = left.join(r, on, "inner" if how in ("inner", "right", "full") else "left").select(
         on, *left_cols, *right_cols
     )
@@ -53,11 +50,15 @@ def join(
         return matched
     parts = [matched]
     if how == "full":
+        # Distinct keys of a side checked to be small are small too.
         right_keys = right.select(on).where(F.col(on).isNotNull()).distinct()
-        lonely_left = left.join(_small(right_keys, max_broadcast_rows), on, "left_anti")
+        right_keys = F.broadcast(right_keys) if small_right else right_keys
+        lonely_left = left.join(right_keys, on, "left_anti")
         parts.append(lonely_left.select(on, *left_cols, *_typed_nulls(right, right_cols)))
+    # The distinct left keys come out of a shuffle, so adaptive execution
+    # sees their size and broadcasts them when they are small.
     left_keys = left.select(on).where(F.col(on).isNotNull()).distinct()
-    lonely_right = right.join(_small(left_keys, max_broadcast_rows), on, "left_anti")
+    lonely_right = right.join(left_keys, on, "left_anti")
     parts.append(lonely_right.select(on, *_typed_nulls(left, left_cols), *right_cols))
     out = parts[0]
     for p in parts[1:]:
