@@ -124,3 +124,23 @@ def centers_frame(spark, rnd: Round, coords: list[str]) -> DataFrame:
     rows = [(i, *c, s) for i, (c, s) in enumerate(zip(rnd.centers, rnd.sizes))]
     schema = "cluster int, " + ", ".join(f"{c} double" for c in coords) + ", size bigint"
     return spark.createDataFrame(rows, schema)
+
+
+def kmeans(
+    points: DataFrame,
+    coords: list[str],
+    k: int | None = None,
+    iterations: int = 3,
+    centers: Centers | None = None,
+    seed: int = 42,
+) -> DataFrame:
+    """Lloyd's k-means: ``(cluster, *coords, size)`` after ``iterations`` rounds.
+
+    Starts from ``centers`` when given, otherwise from ``k`` seeded distinct
+    data points. Points with a missing or non-finite coordinate are skipped.
+    """
+    valid = finite_points(points, coords)
+    start = [tuple(c) for c in centers] if centers else init_centers(valid, k or 2, seed, coords)
+    rounds = kmeans_rounds(valid, start, iterations, coords)
+    last = rounds[-1] if rounds else Round(start, [0] * len(start))
+    return centers_frame(points.sparkSession, last, coords)

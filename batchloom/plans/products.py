@@ -84,23 +84,27 @@ def four_joins(products: DataFrame, codes: DataFrame) -> DataFrame:
     return full.select(F.explode(kinds).alias("join_kind"), "code", "product_id", "price", "name")
 
 
-def run_four_joins(spark: SparkSession, products_dir: str, codes_dir: str, output_prefix: str) -> None:
+def write_join_outputs(products: DataFrame, codes: DataFrame, output_prefix: str) -> None:
     """Write the four joins to ``<prefix>_join``, ``_leftOuterJoin``, ``_rightOuterJoin`` and ``_fullOuterJoin``.
 
-    Rows print as ``code TAB product_id|price|name`` with NULL as an empty field.
+    The full join is computed once and kept while the four filtered results
+    are written. Rows print as ``code TAB product_id|price|name`` with NULL as
+    an empty field; each folder must not exist yet.
     """
-    products = _read_products(spark, products_dir)
-    codes = _read_codes(spark, codes_dir)
     rows = four_joins(products, codes).persist()
     try:
+        line = F.concat(F.coalesce(F.col("code"), F.lit("")), F.lit("\t"), render("|", "product_id", "price", "name"))
         for kind, suffix in JOIN_SUFFIXES.items():
-            part = rows.where(F.col("join_kind") == kind)
-            line = F.concat(F.coalesce(F.col("code"), F.lit("")), F.lit("\t"), render("|", "product_id", "price", "name"))
-            write_lines(part, output_prefix + suffix, line, mode="errorifexists")
+            write_lines(rows.where(F.col("join_kind") == kind), output_prefix + suffix, line, mode="errorifexists")
     finally:
         rows.unpersist()
 
 
+def run_four_joins(spark: SparkSession, products_dir: str, codes_dir: str, output_prefix: str) -> None:
+    """Join the product files of ``products_dir`` to the code files of ``codes_dir`` four ways."""
+    write_join_outputs(_read_products(spark, products_dir), _read_codes(spark, codes_dir), output_prefix)
+
+
 def _read_products(spark: SparkSession, path: str) -> DataFrame:
     f = fields("value", "|")
     return spark.read.option("lineSep", "\n").text(path).select(

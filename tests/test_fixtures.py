@@ -229,3 +229,20 @@ def test_pagerank_resumes_from_the_last_finished_round(spark, tmp_path):
     assert resumed.keys() == fresh.keys()
     assert all(math.isclose(resumed[k], fresh[k], abs_tol=1e-12) for k in fresh)
     assert math.isclose(resumed[2], 0.3946328125, abs_tol=1e-12)
+
+
+def test_drop_short_records(spark):
+    from batchloom.operators.relational import drop_short_records
+
+    df = lines_frame(spark, STAFF)
+    assert drop_short_records(df, "line", "|", 4).count() == 5
+    pts = lines_frame(spark, ["1 1", "2", "", " 3  4 "])
+    assert [r.line for r in drop_short_records(pts, "line", None, 2).collect()] == ["1 1", " 3  4 "]
+
+
+def test_kmeans_one_call(spark):
+    pts = spark.createDataFrame([(1.0, 1.0), (1.0, 3.0), (3.0, 3.0), (5.0, 5.0), (5.0, 7.0), (None, 1.0)], "x double, y double")
+    got = K.kmeans(pts, ["x", "y"], centers=[(1.0, 1.0), (5.0, 5.0), (100.0, 100.0)]).orderBy("cluster").collect()
+    assert [r["size"] for r in got] == [3, 2, 0]
+    seeded = K.kmeans(pts, ["x", "y"], k=2, seed=5)
+    assert seeded.agg(F.sum("size")).first()[0] == 5
