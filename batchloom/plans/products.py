@@ -122,9 +122,8 @@ def _read_codes(spark: SparkSession, path: str) -> DataFrame:
 # Lookups -------------------------------------------------------------------
 
 def named_products(products: DataFrame, codes: DataFrame, strategy: str = "broadcast") -> DataFrame:
-    """``(product_id, price, name)``, one row per product row."""
-    out = lookup(products.select(*PRODUCT_COLUMNS), codes, "code", "name", "entry_id", strategy=strategy)
-    return out
+    """``(product_id, price, code, name)``, one row per product row."""
+    return lookup(products.select(*PRODUCT_COLUMNS), codes, "code", "name", "entry_id", strategy=strategy)
 
 
 def run_lookup(spark: SparkSession, input_dir: str, output_dir: str, strategy: str = "broadcast") -> None:
