@@ -133,3 +133,36 @@ def secondary_sort(df: DataFrame, group: list[str], order: list, partitions: int
 def sort_by_key(df: DataFrame, keys: list) -> DataFrame:
     """Global order by typed keys (binary order for text)."""
     return df.orderBy(*[as_col(c) for c in keys])
+
+
+def with_running_max(
+    df: DataFrame,
+    group: list[str],
+    order: list,
+    value: str,
+    out: str,
+    partitions: int | None = None,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Add ``out`` = greatest ``value`` over the earlier rows of the same group.
+
+    Rows are ordered by ``order`` within each group; the first row of a
+    group gets NULL. The rows are range-partitioned by group and order, so a
+    large group spans many tasks: each task takes the running maximum of
+    its own slice, and the maximum carried in from earlier slices comes from
+    a small table with one row per (partition, group).
+    """
+    order_cols = [F.col(g) for g in group] + [as_col(c) for c in order]
+    indexed = _indexed(df, order_cols, partitions)
+    earlier_here = Window.partitionBy(_PID, *group).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, -1)
+    local = indexed.withColumn("__here", F.max(value).over(earlier_here))
+    slices = indexed.groupBy(_PID, *group).agg(F.max(value).alias("__slice_max"))
+    earlier_slices = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select(_PID, *group, F.max("__slice_max").over(earlier_slices).alias("__carried"))
+    # At most one row per (partition, group) that occurs in it.
+    if row_count_at_most(carried, max_broadcast_rows):
+        carried = F.broadcast(carried)
+    cond = _null_safe_on(local, carried, [_PID] + group)
+    joined = local.join(carried, cond).select(*[local[c] for c in local.columns], carried["__carried"])
+    result = joined.withColumn(out, F.greatest("__here", "__carried"))
+    return result.drop(_PID, _LOCAL, "__here", "__carried")

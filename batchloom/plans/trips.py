@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchloom.operators.ordering import with_running_max
 from batchloom.operators.relational import weekday_totals
 from batchloom.sources import read_lines_with_offsets, write_lines
 from batchloom.sources.records import TRIP_COLUMNS, parse_trips, rejects, valid, with_weekday
@@ -65,6 +66,23 @@ def trip_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return rejects(parse_trips(_lines(spark, tables)), with_reason=True)
 
 
+def late_rows(lines: DataFrame) -> DataFrame:
+    """Valid trip lines dated before an earlier valid line of the same file.
+
+    Returns ``(file_name, line_offset, base, trip_date, latest_before)``, where
+    ``latest_before`` is the latest date among the file's earlier valid lines.
+    These are the late rows that incremental totals must still count.
+    """
+    dated = with_running_max(trips(lines), ["file_name"], ["line_offset"], "trip_date", "latest_before")
+    return dated.where(F.col("trip_date") < F.col("latest_before")).select(
+        "file_name", "line_offset", "base", "trip_date", "latest_before"
+    )
+
+
+def trip_late_rows(spark: SparkSession, tables: str) -> DataFrame:
+    return late_rows(_lines(spark, tables))
+
+
 def trip_weekdays(spark: SparkSession, tables: str) -> DataFrame:
     return with_weekday(trips(_lines(spark, tables))).select(
         "file_name", "line_offset", "base", "trip_date", "weekday"

@@ -124,3 +124,15 @@ def test_postings_by_file_regroup_into_the_index(spark, data_dir):
         rebuilt.setdefault(r.word, []).extend((r.file_name, o) for o in r.offsets)
     index = {r.word: [tuple(p) for p in r.postings] for r in inverted_index(offsets).collect()}
     assert {w: sorted(p) for w, p in rebuilt.items()} == index
+
+
+def test_running_max_carries_across_partitions(spark):
+    from batchloom.operators.ordering import with_running_max
+
+    rows = [("a" if i % 10 else "b", i, (i * 37) % 101) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, t long, v long")
+    got = {(r.g, r.t): r.m for r in with_running_max(df, ["g"], ["t"], "v", "m", partitions=7).collect()}
+    best = {}
+    for g, t, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        assert got[(g, t)] == best.get(g)
+        best[g] = max(best.get(g, v), v)
