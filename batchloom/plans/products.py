@@ -216,3 +216,21 @@ def products_per_name(spark: SparkSession, tables: str) -> DataFrame:
 def products_per_code(spark: SparkSession, tables: str) -> DataFrame:
     per_id = _products(spark, tables).groupBy("code", "product_id").agg(F.count(F.lit(1)).alias("__n"))
     return per_id.groupBy("code").agg(F.sum("__n").alias("products"), F.count(F.lit(1)).alias("distinct_ids"))
+
+
+def code_name_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Codes whose entries carry more than one distinct name (NULL counted as a name).
+
+    Returns ``(code, entries, names, latest_name)``: these are the codes for
+    which the latest-entry rule of the lookups decides the result.
+    """
+    codes = _codes(spark, tables)
+    latest = latest_per_key(codes, "code", "entry_id", ["name"], count_as="entries")
+    distinct_names = codes.groupBy("code", "name").agg(F.lit(1).alias("__one")).groupBy("code").agg(
+        F.count(F.lit(1)).alias("names")
+    )
+    return (
+        latest.join(distinct_names, "code")
+        .where(F.col("names") > 1)
+        .select("code", "entries", "names", F.col("name").alias("latest_name"))
+    )

@@ -45,6 +45,21 @@ def department_order(lines: DataFrame) -> DataFrame:
     return ranked.select("file_name", "line_offset", "dept_id", "emp_id", "salary", "position")
 
 
+def conflicting_ids(lines: DataFrame) -> DataFrame:
+    """Employee ids whose valid records disagree on salary.
+
+    Returns ``(emp_id, records, salaries)``: the number of valid records of
+    the id and its distinct salaries in ascending order. Counted per
+    (id, salary) first, so an id with very many records is combined inside
+    every task.
+    """
+    per_salary = staff(lines).groupBy("emp_id", "salary").agg(F.count(F.lit(1)).alias("__n"))
+    per_id = per_salary.groupBy("emp_id").agg(
+        F.sum("__n").alias("records"), F.sort_array(F.collect_list("salary")).alias("salaries")
+    )
+    return per_id.where(F.size("salaries") > 1)
+
+
 def _quarantine(lines: DataFrame, output_dir: str) -> None:
     write_lines(rejects(parse_staff(lines)), output_dir + "_quarantine", F.col("line"), mode="overwrite")
 
@@ -86,3 +101,7 @@ def staff_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 def department_top_salary_order(spark: SparkSession, tables: str) -> DataFrame:
     return department_order(_lines(spark, tables))
+
+
+def staff_conflicting_ids(spark: SparkSession, tables: str) -> DataFrame:
+    return conflicting_ids(_lines(spark, tables))
