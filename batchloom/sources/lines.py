@@ -47,6 +47,17 @@ def _split_offsets():
     """
     import numpy as np
     import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def run_starts(paths, starts, n):
+        """Row indexes where a new split begins within the batch (vectorized)."""
+        if n < 2:
+            return np.array([0], dtype=np.int64)
+        changed = pc.or_(
+            pc.not_equal(paths.slice(1), paths.slice(0, n - 1)),
+            pc.not_equal(starts.slice(1), starts.slice(0, n - 1)),
+        )
+        return np.concatenate([[0], np.flatnonzero(changed.to_numpy(zero_copy_only=False)) + 1])
 
     def offsets_within_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Exclusive running byte sums of lines within each split, in read order.
@@ -60,28 +71,18 @@ def _split_offsets():
             n = batch.num_rows
             if n == 0:
                 continue
-            paths = batch.column("file_path").to_pylist()
-            starts = batch.column("block_start").to_numpy(zero_copy_only=False)
+            paths, starts = batch.column("file_path"), batch.column("block_start")
             sizes = batch.column("nbytes").to_numpy(zero_copy_only=False).astype(np.int64) + 1
-            local = np.empty(n, dtype=np.int64)
-            run_start = 0
-            for i in range(1, n + 1):
-                if i == n or paths[i] != paths[run_start] or starts[i] != starts[run_start]:
-                    key = (paths[run_start], int(starts[run_start]))
-                    base = running.get(key, 0)
-                    seg = sizes[run_start:i]
-                    cums = np.cumsum(seg)
-                    local[run_start:i] = base + cums - seg
-                    running[key] = base + int(cums[-1])
-                    run_start = i
+            ends = np.cumsum(sizes)
+            local = ends - sizes
+            bounds = list(run_starts(paths, starts, n)) + [n]
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                key = (paths[lo].as_py(), starts[lo].as_py())
+                shift = running.get(key, 0) - (int(local[lo]) if lo else 0)
+                local[lo:hi] += shift
+                running[key] = int(local[hi - 1] + sizes[hi - 1])
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("file_path"),
-                    batch.column("block_start"),
-                    batch.column("file_name"),
-                    pa.array(local, type=pa.int64()),
-                    batch.column("line"),
-                ],
+                [paths, starts, batch.column("file_name"), pa.array(local, type=pa.int64()), batch.column("line")],
                 names=["file_path", "block_start", "file_name", "local_offset", "line"],
             )
 

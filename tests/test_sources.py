@@ -14,10 +14,13 @@ def test_offsets_are_exact_across_many_small_splits(spark, tmp_path):
     text = "\n".join(lines) + "\n"
     folder = write_files(tmp_path / "big", {"a b+c.txt": text, "small.txt": "x\ny\n"})
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    # Small Arrow batches make a split continue over several batches.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
         got = read_lines_with_offsets(spark, folder).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     by_file = {}
     for r in got:
         by_file.setdefault(r.file_name, []).append((r.line_offset, r.line))
