@@ -19,9 +19,15 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's estimate of the bytes behind ``df``'s optimized plan."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
+def estimated_bytes(df: DataFrame, unknown: int | None = None) -> int | None:
+    """Catalyst's estimate of the bytes behind ``df``'s optimized plan.
+
+    Returns ``unknown`` when the session exposes no plan statistics.
+    """
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+    except AttributeError:
+        return unknown
     return int(str(stats.sizeInBytes()))
 
 
@@ -49,7 +55,10 @@ def spread_small_scan(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataF
     is added where the data is big.
     """
     spark = df.sparkSession
+    size = estimated_bytes(df)
+    if size is None or size < min_bytes:
+        return df
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or estimated_bytes(df) < min_bytes:
+    if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)

@@ -137,7 +137,10 @@ def read_lines_with_offsets(
     # One row per input split. Their number is bounded by the files and the
     # bytes to read, so that side is broadcast when the bound is small.
     max_split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b"))
-    bound = len(raw.inputFiles()) + estimated_bytes(raw) // max(max_split, 1)
+    size = estimated_bytes(raw)
+    if size is None:
+        return lines_with_offsets(raw, broadcast_bases=False)
+    bound = len(raw.inputFiles()) + size // max(max_split, 1)
     return lines_with_offsets(raw, broadcast_bases=bound <= max_broadcast_splits)
 
 
