@@ -57,3 +57,11 @@ def test_scans_read_only_needed_columns(spark, tables):
 def test_price_filter_reaches_the_scan(spark, tables):
     text = plan_text(products.top_priced_products(spark, tables))
     assert "PushedFilters: [IsNotNull(price)]" in text
+
+
+def test_rank_plan_does_not_grow_with_rounds(spark):
+    from batchloom.operators.graph import pagerank
+
+    edges = spark.createDataFrame([(0, 1), (0, 2), (1, 2), (2, 1), (2, 3)], "src long, dst long")
+    sizes = [len(optimized(pagerank(edges, rounds, 0.85, n=4))) for rounds in (3, 12)]
+    assert sizes[1] <= sizes[0] * 1.2
