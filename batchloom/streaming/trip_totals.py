@@ -7,13 +7,12 @@ sums, with no watermark or cut-off. Rejected lines are quarantined per batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchloom.plans.trips import trip_totals
 from batchloom.sources.lines import lines_with_offsets
 from batchloom.sources.records import parse_trips, rejects
-from batchloom.streaming.files import run_stream, text_stream, write_partial
+from batchloom.streaming.files import compact, read_current, run_stream, text_stream, write_partial
 
 PARTIALS = "partials"
 QUARANTINE = "quarantine"
@@ -43,10 +42,12 @@ def start(
 
 def current_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """``(base, weekday, trips, vehicles)`` over every batch written so far."""
-    partials = spark.read.parquet(f"{output_dir.rstrip('/')}/{PARTIALS}")
-    return partials.groupBy("base", "weekday").agg(
-        F.sum("trips").alias("trips"), F.sum("vehicles").alias("vehicles")
-    )
+    return read_current(spark, output_dir, PARTIALS, ["base", "weekday"], ["trips", "vehicles"])
+
+
+def compact_totals(spark: SparkSession, output_dir: str) -> int | None:
+    """Fold the batches written so far into a snapshot that later reads start from."""
+    return compact(spark, output_dir, PARTIALS, ["base", "weekday"], ["trips", "vehicles"])
 
 
 def quarantined(spark: SparkSession, output_dir: str) -> DataFrame:

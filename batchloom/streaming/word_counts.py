@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchloom.operators.text import word_count
-from batchloom.streaming.files import run_stream, text_stream, write_partial
+from batchloom.streaming.files import compact, read_current, run_stream, text_stream, write_partial
 
 PARTIALS = "partials"
 
@@ -31,5 +30,9 @@ def start(
 
 def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """``(word, count)`` over every batch written so far."""
-    partials = spark.read.parquet(f"{output_dir.rstrip('/')}/{PARTIALS}")
-    return partials.groupBy("word").agg(F.sum("count").alias("count"))
+    return read_current(spark, output_dir, PARTIALS, ["word"], ["count"])
+
+
+def compact_counts(spark: SparkSession, output_dir: str) -> int | None:
+    """Fold the batches written so far into a snapshot that later reads start from."""
+    return compact(spark, output_dir, PARTIALS, ["word"], ["count"])

@@ -20,6 +20,9 @@ def test_word_count_stream_survives_restarts(spark, tmp_path):
     word_counts.start(spark, incoming, out, ckpt, max_files_per_trigger=1).awaitTermination()
     # Nothing new: a rerun must not count the first files again.
     word_counts.start(spark, incoming, out, ckpt).awaitTermination()
+    # Fold what has arrived so far; later reads start from the snapshot.
+    upto = word_counts.compact_counts(spark, out)
+    assert upto is not None and word_counts.compact_counts(spark, out) == upto
     write_files(incoming, dict(list(texts.items())[2:]))
     word_counts.start(spark, incoming, out, ckpt, max_files_per_trigger=2).awaitTermination()
     got = {r.word: r["count"] for r in word_counts.current_counts(spark, out).collect()}
@@ -34,6 +37,7 @@ def test_trip_stream_counts_late_rows_and_quarantines(spark, tmp_path):
     os.makedirs(incoming)
     write_files(incoming, {"t1.csv": "base,date,v,t\nB1,1/8/2015,20,200\n"})
     trip_totals.start(spark, incoming, out, ckpt).awaitTermination()
+    trip_totals.compact_totals(spark, out)
     write_files(incoming, {"t2.csv": "B1,1/1/2015,10,100\nB1,2/30/2015,1,1\n"})
     trip_totals.start(spark, incoming, out, ckpt).awaitTermination()
     got = sorted(tuple(r) for r in trip_totals.current_totals(spark, out).collect())
