@@ -25,8 +25,13 @@ def start(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Fold every new trip file of ``input_dir`` into the totals in ``output_dir``."""
+    """Fold every new trip file of ``input_dir`` into the totals in ``output_dir``.
+
+    With ``compact_every``, every that many batches the partials so far are
+    folded into a snapshot (see :func:`compact_totals`).
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = lines_with_offsets(batch).persist()
@@ -35,6 +40,8 @@ def start(
             write_partial(rejects(parse_trips(lines), with_reason=True), output_dir, QUARANTINE, batch_id)
         finally:
             lines.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_totals(spark, output_dir)
 
     stream = text_stream(spark, input_dir, max_files_per_trigger)
     return run_stream(stream, handle, checkpoint, available_now)

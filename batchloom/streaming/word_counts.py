@@ -18,11 +18,18 @@ def start(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Count the words of every new file of ``input_dir`` into ``output_dir``."""
+    """Count the words of every new file of ``input_dir`` into ``output_dir``.
+
+    With ``compact_every``, every that many batches the partials so far are
+    folded into a snapshot (see :func:`compact_counts`).
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_partial(word_count(batch), output_dir, PARTIALS, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_counts(spark, output_dir)
 
     stream = text_stream(spark, input_dir, max_files_per_trigger)
     return run_stream(stream, handle, checkpoint, available_now)
