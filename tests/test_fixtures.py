@@ -246,3 +246,10 @@ def test_kmeans_one_call(spark):
     assert [r["size"] for r in got] == [3, 2, 0]
     seeded = K.kmeans(pts, ["x", "y"], k=2, seed=5)
     assert seeded.agg(F.sum("size")).first()[0] == 5
+
+
+def test_sort_by_typed_key_puts_2_before_10(spark):
+    from batchloom.operators.ordering import sort_by_key
+
+    df = cells(spark, [(10, 0, 1), (2, 0, 1), (1, 5, 1)])
+    assert [r.row_id for r in sort_by_key(df, ["row_id", "col_id"]).collect()] == [1, 2, 10]
