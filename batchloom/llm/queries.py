@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from batchloom.llm import byte_bpe, language_id, quality_rules, toxicity
 from batchloom.llm.block_naming import exact_duplicates
+from batchloom.llm.language_model import score_documents
 from batchloom.llm.packing import pack_documents
 from batchloom.llm.sharding import shard_documents
 from batchloom.llm.simhash import near_duplicates
@@ -70,6 +71,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(documents(spark, folder), shingle_words=4, max_distance=4)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10-likelihood of every document; a fifth of the documents is held out from learning."""
+    docs = documents(spark, folder)
+    held_out = fold("doc_id", 5) == 1
+    scored = score_documents(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; a third of the documents is held out from learning."""
     docs = documents(spark, folder)
