@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import json
 from array import array
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -47,29 +47,29 @@ def read_json_ranks(path: str) -> dict[bytes, int]:
 
 
 class Codec:
-    """Encoder and decoder of one vocabulary; ships its ranks and builds the rest once per process."""
+    """Encoder and decoder of one vocabulary; ships its ranks and builds the rest once per copy."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = tuple(sorted(ranks.items(), key=lambda item: item[1]))
+        self.ranks = ranks
+
+    def __getstate__(self):
+        return {"ranks": self.ranks}
+
+    @cached_property
+    def _encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def _pieces(self) -> dict[int, bytes]:
+        return {rank: piece for piece, rank in self.ranks.items()}
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        ids = array("I", _encoding(self.ranks).encode_ordinary(text))
-        return ids.tobytes()
+        return array("I", self._encoding.encode_ordinary(text)).tobytes()
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""
-        return b"".join(map(_pieces(self.ranks).__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
-
-@lru_cache(maxsize=4)
-def _encoding(ranks: tuple[tuple[bytes, int], ...]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=dict(ranks), special_tokens={})
-
-
-@lru_cache(maxsize=4)
-def _pieces(ranks: tuple[tuple[bytes, int], ...]) -> dict[int, bytes]:
-    return {rank: piece for piece, rank in ranks}
+        return b"".join(map(self._pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def boundaries(text: str, at_end: bool) -> list[int]:

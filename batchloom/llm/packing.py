@@ -38,9 +38,10 @@ def pieces(
     longer than ``capacity`` are cut; then all pieces but the first are full.
     """
     end = np.array([end_id], "<u4").tobytes()
+    shared = docs.sparkSession.sparkContext.broadcast(encode)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        source, rows = [], []
+        source, rows, encode = [], [], shared.value
         for k, text in enumerate(batch.column("text")):
             ids = encode(text.as_py() or "") + end
             total = len(ids) // 4
