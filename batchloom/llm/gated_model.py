@@ -45,8 +45,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    x = x - x.max()
+    sums = np.exp(x) @ np.ones((x.shape[1], 1), x.dtype)
+    if sums.min() < 1e-30:  # a row far below the others
+        x = x - x.max(axis=1, keepdims=True)
+        sums = np.exp(x).sum(axis=1, keepdims=True)
+    return x - np.log(sums)
 
 
 class GatedModel:

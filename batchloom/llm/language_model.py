@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchloom.llm.gated_model import GatedModel
-from batchloom.llm.tables import saved
+from batchloom.llm.tables import most_frequent, saved
 
 #: Closes every document; no word is empty.
 END = b""
 #: Documents that run through the model together.
-GROUP_TOKENS = 400_000
+GROUP_TOKENS = 4_000_000
+#: Words whose symbols a task remembers.
+REMEMBERED = 400_000
 
 
 def words(text: str | None) -> list[bytes]:
@@ -80,26 +82,25 @@ class Lexicon:
         return self.model_words + ending_class(word, self.classes) if found is None else found
 
 
-def _groups(batches, lexicon: Lexicon):
-    """Documents in groups of about ``GROUP_TOKENS`` tokens: ids, token lists and symbols."""
-    ids, tokens, symbols, size = [], [], [], 0
+def _groups(batches, lexicon: Lexicon, read=lambda tokens, symbols: None):
+    """Documents in groups of about ``GROUP_TOKENS`` tokens: ids, symbols, and what ``read`` finds in each."""
+    group, size = [], 0
     known: dict[bytes, int] = {}
     for batch in batches:
         for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
             own = words(text.as_py())
             for word in set(own).difference(known):
                 known[word] = lexicon.symbol(word)
-            ids.append(doc_id.as_py())
-            tokens.append(own)
-            symbols.append(np.fromiter(map(known.__getitem__, own), np.int64, len(own)))
+            symbols = np.fromiter(map(known.__getitem__, own), np.int32, len(own))
+            group.append((doc_id.as_py(), symbols, read(own, symbols)))
             size += len(own)
-            if len(known) > 400_000:
+            if len(known) > REMEMBERED:
                 known.clear()
             if size >= GROUP_TOKENS:
-                yield ids, tokens, symbols
-                ids, tokens, symbols, size = [], [], [], 0
-    if ids:
-        yield ids, tokens, symbols
+                yield zip(*group, strict=True)
+                group, size = [], 0
+    if group:
+        yield zip(*group, strict=True)
 
 
 def train(texts: DataFrame, model: GatedModel, lexicon, rounds: int = 2, rate: float = 0.1) -> GatedModel:
@@ -115,8 +116,8 @@ def train(texts: DataFrame, model: GatedModel, lexicon, rounds: int = 2, rate: f
         def run(batches, start=start):
             learner, seen = start.value, 0
             initial, squares = learner.vector(), {k: v.copy() for k, v in learner.squares.items()}
-            for _, _, symbols in _groups(batches, lexicon.value):
-                learner.run(symbols, rate)
+            for _, symbols, _ in _groups(batches, lexicon.value):
+                learner.run(list(symbols), rate)
                 seen += sum(map(len, symbols))
             learned = learner.vector()
             learner.load(initial).squares = squares  # the worker may run another task
@@ -153,7 +154,8 @@ def score_documents(
     spark = docs.sparkSession
     texts, learned = (df.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")) for df in (docs, training))
     counts = saved(word_counts(learned, ending_classes), "word-counts")
-    frequent = [(bytes(r["word"]), r["count"]) for r in counts.orderBy(F.desc("count"), "word").limit(frequent_words).collect()]
+    frequent = [(bytes(r["word"]), r["count"]) for r in most_frequent(counts, "count", frequent_words).collect()]
+    frequent.sort(key=lambda item: (-item[1], item[0]))
     endings = {r["ending"]: (r["n"], r["kinds"]) for r in counts.groupBy("ending").agg(F.sum("count").alias("n"), F.count("*").alias("kinds")).collect()}
     total, distinct = sum(n for n, _ in endings.values()), sum(k for _, k in endings.values())
     lexicon = Lexicon(frequent, endings, word_classes * class_size, ending_classes, total, distinct)
@@ -163,21 +165,21 @@ def score_documents(
 
     def run(batches):
         lexicon, counts = shared.value, shared.value.counts
-        for ids, tokens, symbols in _groups(batches, lexicon):
-            scores = fitted.value.run(symbols) / np.log(10)
-            known, logs, rare = [], [], []
-            for k, own in enumerate(tokens):
-                found = np.fromiter((counts.get(w, 0) for w in own), np.int64, len(own))
-                seen, inside = found > 0, symbols[k] >= lexicon.model_words
-                log = np.log10(found[seen] + 0.5)
-                known.append(int(seen.sum()))
-                logs.append(float(log.sum()))
-                # Within its class a word is as likely as its count says; rare words' counts follow by join.
-                scores[k] += log[inside[seen]].sum() - lexicon.within[symbols[k][inside] - lexicon.model_words].sum()
-                rare.append([xxhash.xxh64_intdigest(own[i], 42) for i in np.flatnonzero(~seen)])
-            sizes = np.cumsum([0, *map(len, rare)]).astype(np.int32)
-            keys = np.array([x for own in rare for x in own], np.uint64).view(np.int64)
-            columns = [pa.array(ids, id_type), pa.array(map(len, tokens), pa.int64()), pa.array(known, pa.int64()), pa.array(logs), pa.array(scores)]
+
+        def read(own: list[bytes], symbols: np.ndarray):
+            found = np.fromiter((counts.get(w, 0) for w in own), np.int64, len(own))
+            seen, inside = found > 0, symbols >= lexicon.model_words
+            logs = np.log10(found + 0.5)
+            # Within its class a word is as likely as its count says; rare words' counts follow by join.
+            within = logs[inside & seen].sum() - lexicon.within[symbols[inside] - lexicon.model_words].sum()
+            rare = [xxhash.xxh64_intdigest(own[i], 42) for i in np.flatnonzero(~seen)]
+            return len(own), int(seen.sum()), float(logs[seen].sum()), float(within), np.array(rare, np.uint64).view(np.int64)
+
+        for ids, symbols, found in _groups(batches, lexicon, read):
+            tokens, known, logs, within, rare = zip(*found, strict=True)
+            scores = fitted.value.run(list(symbols)) / np.log(10) + within
+            sizes, keys = np.cumsum([0, *map(len, rare)]).astype(np.int32), np.concatenate(rare)
+            columns = [pa.array(ids, id_type), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()), pa.array(logs), pa.array(scores)]
             yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(sizes, pa.array(keys))], names=["doc_id", "n_tokens", "n_known", "logs", "score", "rare"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()

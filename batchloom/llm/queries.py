@@ -92,7 +92,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a quarter of the documents is held out from learning."""
     docs = documents(spark, folder).select("doc_id", "text")
     held_out = fold("doc_id", 4) == 2
-    known = docs.where(~held_out).join(labels(spark, folder).select("doc_id", "toxic"), "doc_id")
+    known = toxicity.with_labels(docs.where(~held_out), labels(spark, folder))
     scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(known))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 

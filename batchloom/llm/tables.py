@@ -39,6 +39,23 @@ def fold(column: str, folds: int):
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def most_frequent(df: DataFrame, count: str, limit: int) -> DataFrame:
+    """The rows of ``df`` with the highest ``count``, at most ``limit`` of them.
+
+    A histogram of counts, with eight steps to each power of two, gives the
+    threshold, so no task has to hold or send its own best ``limit`` rows. Rows of
+    one step are taken or left together.
+    """
+    step = F.floor(8 * F.log2(F.greatest(F.col(count), F.lit(1)))).cast("int")
+    least, taken = 1 << 30, 0
+    for row in sorted(df.groupBy(step.alias("step")).agg(F.count("*").alias("rows")).collect(), reverse=True):
+        taken += row["rows"]
+        if taken > limit:
+            break
+        least = row["step"]
+    return df.where(step >= least)
+
+
 def map_batches(
     df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str
 ) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchloom.llm.tables import map_batches, saved
+from batchloom.llm.tables import map_batches, most_frequent, saved
 
 #: Letters that a sign may stand for.
 LOOK_ALIKES = {
@@ -112,6 +112,15 @@ class ToxicityModel:
         return 1 - clean
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+    """``text, toxic`` of the documents that ``labels`` covers.
+
+    Both tables grow with the corpus, so they always meet in a shuffled join.
+    """
+    known = labels.select(id_col, F.col(label_col).alias("toxic")).where("toxic is not null")
+    return docs.select(id_col, F.col(text_col).alias("text")).join(known.hint("merge"), id_col).drop(id_col)
+
+
 def learn_toxicity(
     labelled: DataFrame,
     text_col: str = "text",
@@ -143,9 +152,9 @@ def learn_toxicity(
     share = rows.agg(F.avg("toxic")).first()[0] or 0.0
     prior = prior_documents * share
     rate = (F.col("toxic") + prior) / (F.col("documents") + prior_documents)
-    telling = counts.where(rate >= min_rates[-1]).orderBy(F.desc(rate), "word").limit(max_terms)
+    telling = most_frequent(counts.where(rate >= min_rates[-1]), "toxic", max_terms)
     clean = {r["word"]: r["documents"] - r["toxic"] for r in telling.collect()}
-    frequent = {r["word"]: r["documents"] for r in counts.orderBy(F.desc("documents"), "word").limit(max_terms).collect()}
+    frequent = {r["word"]: r["documents"] for r in most_frequent(counts, "documents", max_terms).collect()}
 
     toxic = rows.where("toxic = 1").withColumn("row", F.monotonically_increasing_id())
     toxic = toxic.select("row", F.explode("words").alias("word"))

@@ -23,8 +23,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic under a model of the labelled ones."""
-    known = docs.select("doc_id", "text").join(labels(spark, sf_dir).select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(known))
+    model = toxicity.learn_toxicity(toxicity.with_labels(docs, labels(spark, sf_dir)))
+    scored = toxicity.score_toxicity(docs, model)
     return scored.where("predicted = 0").select(*docs.columns)
 
 
