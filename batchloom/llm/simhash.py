@@ -122,8 +122,9 @@ def _star_links(own: np.ndarray, bucket: int, bucket_bits: int, max_distance: in
 def near_links(distinct: DataFrame, max_distance: int = 4) -> DataFrame:
     """Links ``(a, b)`` that connect all fingerprints of ``distinct(fingerprint)`` within ``max_distance`` bits.
 
-    Every link is real; of several links inside one group some are left out as
-    long as the group stays connected. ``max_distance`` must be even.
+    Links stand for groups: both ends of a link reach each other over fingerprints
+    within ``max_distance`` bits, and each group is connected by its links.
+    ``max_distance`` must be even.
     """
     if max_distance % 2 or max_distance < 0:
         raise ValueError("max_distance must be even, so that variants can meet in the middle")
