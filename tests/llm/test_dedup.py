@@ -21,7 +21,7 @@ def frame(spark, texts):
 TEXTS = [
     (5, "a b"), (3, "a \n\t b"), (9, "a b "), (1, None), (2, ""), (4, " "), (8, "x" * 40 + "y"), (7, "x" * 40 + "y"),
     (6, "x" * 40 + "z"), (10, "x" * 8), (11, "x" * 16), (12, "ä" * 9), (13, "ä" * 9), (None, "alone"), (None, "a b"), (14, "a b"),
-]
+]
 
 
 @pytest.mark.parametrize("block_bytes", [1, 4, 4096])

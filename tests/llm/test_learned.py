@@ -34,7 +34,7 @@ def test_repeated_words_by_brute_force():
 
 
 def test_text_counts():
-    counts = dict(zip(quality_rules.COUNTS, quality_rules.text_counts("Añ b|\nx y\n \nx y\n\nx y # "), strict=True))
+    counts = dict(zip(quality_rules.COUNTS, quality_rules.text_counts("A\u00f1 b|\nx y\n \nx y\n\nx y # "), strict=True))
     assert counts == {"n_words": 9, "word_chars": 11, "n_symbols": 2, "n_dup_lines": 1, "n_repeat_words": 0, "n_capitals": 1, "n_distinct_words": 5}
     assert quality_rules.text_counts(None) == (0,) * 7
 
@@ -124,7 +124,7 @@ def test_language_model_beats_unigrams_on_unseen_texts(spark):
 
 @pytest.mark.parametrize("shards", [1, 4, 16])
 def test_shards_are_even_and_keep_copies_together(spark, shards):
-    texts = [f"text {i // 2}" for i in range(200)] + ["hot"] * 100 + [f"single {i}" for i in range(33)] + [None, ""]
+    texts = [f"text {i // 2}" for i in range(200)] + ["hot"] * 300 + [f"single {i}" for i in range(400)] + [None, ""]
     docs = spark.createDataFrame([(i, t, 7, "x") for i, t in enumerate(texts)], "doc_id long, text string, shard int, link string")
     rows = shard_documents(docs, shards).collect()
     sizes = Counter(r["shard"] for r in rows)
@@ -134,7 +134,7 @@ def test_shards_are_even_and_keep_copies_together(spark, shards):
     of = {r["doc_id"]: r["shard"] for r in rows}
     cut = sum(of[i] != of[i + 1] for i in range(0, 200, 2))
     assert cut <= shards
-    assert len({of[i] for i in range(200, 300)}) <= -(-100 * shards // len(texts)) + 2
+    assert len({of[i] for i in range(200, 500)}) <= -(-300 * shards // len(texts)) + 2
 
 
 def test_sharding_nothing(spark):
