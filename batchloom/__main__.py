@@ -55,9 +55,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"batchloom {args.job}").getOrCreate()
     if args.job == "four-joins":
         products.run_four_joins(spark, args.products, args.codes, args.output_prefix)
-    elif args.job == "top-categories" and args.k:
+    elif args.job == "top-categories" and args.k is not None:
         videos.run_top_categories(spark, args.input, args.output, args.k)
-    elif args.job == "top-salaries" and args.k:
+    elif args.job == "top-salaries" and args.k is not None:
         staff.run_top_salaries(spark, args.input, args.output, args.k)
     elif args.job == "salary-selection":
         staff.run_salary_selection(spark, args.input, args.output, args.threshold)

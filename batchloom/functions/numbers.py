@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from batchloom.functions._util import as_col
 
 # An optionally signed run of ASCII decimal digits and nothing else.
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
+INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
 
 # An optionally signed decimal number with an optional fraction.
-DECIMAL_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
+DECIMAL_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\z"
 
 
 def integer_or_null(col, type_name: str = "bigint") -> Column:

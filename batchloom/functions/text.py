@@ -44,7 +44,7 @@ def fields(col, sep: str) -> Column:
     if len(sep) == 1:
         # One-character separators cannot overlap, so stripping the trailing
         # run first gives the same pieces as splitting from the left.
-        body = F.regexp_replace(c, f"(?:{quoted})+$", "")
+        body = F.rtrim(c, F.lit(sep))
         return (
             F.when(c == "", F.array(F.lit("")))
             .when(body == "", empty)

@@ -1,10 +1,11 @@
 """Relational joins and one-row-per-left-row lookups on an exact key.
 
-Inner and left joins are plain ``DataFrame.join`` calls; the right side is
-broadcast when its size is checked to be small. Right and full outer joins
-are assembled from an inner join and two anti joins, so that the large side
-never has to be shuffled to meet a small one (Spark cannot broadcast the
-preserved side of an outer join).
+Joins carry no size hints: Spark broadcasts a side whose size in bytes is below
+``spark.sql.autoBroadcastJoinThreshold``, known from the files or from a
+finished shuffle, and shuffles it otherwise. Right and full outer joins are
+assembled from an inner join and two anti joins, so that the large side never
+has to be shuffled to meet a small one (Spark cannot broadcast the preserved
+side of an outer join).
 
 Lookups first reduce the right side to one row per key, so a repeated key
 never multiplies left rows.
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchloom.sizing import DEFAULT_MAX_BROADCAST_ROWS, row_count_at_most
+from batchloom.session import checkpoint_dir
 
 JOIN_KINDS = ("inner", "left", "right", "full")
 
@@ -30,7 +31,6 @@ def join(
     right: DataFrame,
     on: str,
     how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Equi-join on column ``on`` (NULL never matches); ``how`` is inner, left, right or full.
 
@@ -41,18 +41,14 @@ def join(
         raise ValueError(f"unknown join kind {how!r}")
     left_cols = [c for c in left.columns if c != on]
     right_cols = [c for c in right.columns if c != on]
-    small_right = bool(max_broadcast_rows) and row_count_at_most(right, max_broadcast_rows)
-    r = F.broadcast(right) if small_right else right
-    matched = left.join(r, on, "inner" if how in ("inner", "right", "full") else "left").select(
+    matched = left.join(right, on, "inner" if how in ("inner", "right", "full") else "left").select(
         on, *left_cols, *right_cols
     )
     if how in ("inner", "left"):
         return matched
     parts = [matched]
     if how == "full":
-        # Distinct keys of a side checked to be small are small too.
         right_keys = right.select(on).where(F.col(on).isNotNull()).distinct()
-        right_keys = F.broadcast(right_keys) if small_right else right_keys
         lonely_left = left.join(right_keys, on, "left_anti")
         parts.append(lonely_left.select(on, *left_cols, *_typed_nulls(right, right_cols)))
     # The distinct left keys come out of a shuffle, so adaptive execution
@@ -90,37 +86,40 @@ def lookup(
     value: str,
     order_by: str,
     strategy: str = "broadcast",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     salt_buckets: int = 32,
+    hot_share: float = 0.01,
 ) -> DataFrame:
     """Attach ``value`` from ``right`` to every ``left`` row, exactly once.
 
     The right side is reduced to its latest row per key (greatest
     ``order_by``). A miss or a NULL key gives NULL. Strategies:
 
-    - ``broadcast``: hash lookup against a broadcast copy, checked to be
-      small; falls back to ``shuffle`` when it is not.
-    - ``shuffle``: both sides are hash-partitioned on the key. Left rows of
-      a hot key are spread over ``salt_buckets`` tasks, the reduced right
-      side being copied once per bucket.
+    - ``broadcast``: a plain join, in which Spark broadcasts the reduced right
+      side if its bytes are within the session's threshold.
+    - ``shuffle``: both sides are hash-partitioned on the key.
     - ``merge``: a sort-merge join on the key, so the output is grouped and
       sorted by key within each task.
+
+    In the last two, keys that hold at least ``hot_share`` of the left rows are
+    spread over ``salt_buckets`` tasks, and only their entries are copied.
     """
     dim = latest_per_key(right, on, order_by, [value]).select(on, value)
     left_cols = left.columns
     if strategy == "broadcast":
-        # The reduced side has at most as many rows as ``right``, whose bound
-        # is checked with a count that stops after ``max_broadcast_rows + 1``.
-        if row_count_at_most(right, max_broadcast_rows):
-            return left.join(F.broadcast(dim), on, "left").select(*left_cols, value)
-        strategy = "shuffle"
-    if strategy == "shuffle":
-        salted_left = left.withColumn("__salt", F.pmod(F.xxhash64(*left_cols), F.lit(salt_buckets)))
-        salted_dim = dim.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
-        return (
-            salted_left.join(salted_dim.hint("shuffle_hash"), [on, "__salt"], "left")
-            .select(*left_cols, value)
-        )
-    if strategy == "merge":
-        return left.join(dim.hint("merge"), on, "left").select(*left_cols, value)
-    raise ValueError(f"unknown lookup strategy {strategy!r}")
+        return left.join(dim, on, "left").select(*left_cols, value)
+    if strategy not in ("shuffle", "merge"):
+        raise ValueError(f"unknown lookup strategy {strategy!r}")
+    hot = F.col(on).isin(hot_keys(left, on, hot_share))
+    last = F.when(hot, F.lit(salt_buckets - 1)).otherwise(F.lit(0))
+    salted_left = left.withColumn("__salt", F.when(hot, F.pmod(F.xxhash64(*left_cols), F.lit(salt_buckets)).cast("int")).otherwise(F.lit(0)))
+    salted_dim = dim.withColumn("__salt", F.explode(F.sequence(F.lit(0), last)))
+    hint = "shuffle_hash" if strategy == "shuffle" else "merge"
+    return salted_left.join(salted_dim.hint(hint), [on, "__salt"], "left").select(*left_cols, value)
+
+
+def hot_keys(df: DataFrame, on: str, share: float) -> list:
+    """Keys that hold at least ``share`` of the rows: at most ``1 / share`` of them."""
+    checkpoint_dir(df.sparkSession)
+    counts = df.where(F.col(on).isNotNull()).groupBy(on).count().checkpoint()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return [r[0] for r in counts.where(F.col("count") >= max(2, share * total)).select(on).collect()]

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from batchloom.functions._util import as_col
 from batchloom.session import checkpoint_dir
-from batchloom.sizing import DEFAULT_MAX_BROADCAST_ROWS, row_count_at_most
 
 _PID, _ROW, _LOCAL, _BASE = "__pid", "__row", "__local", "__base"
 
@@ -78,15 +77,14 @@ def with_group_position(
     order: list,
     out: str = "position",
     partitions: int | None = None,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``out`` = 1-based place of each row within its group, by ``order``.
 
-    A group (NULL included) may span many partitions, so a hot group is
-    ranked by many tasks. Its first row's global position is found from a
+    Groups are ordered with NULL last. A group may span many partitions, so a
+    hot group is ranked by many tasks. Its first row's global position is found from a
     small per-partition-and-group table and subtracted.
     """
-    order_cols = [F.col(g) for g in group] + [as_col(c) for c in order]
+    order_cols = [F.asc_nulls_last(g) for g in group] + [as_col(c) for c in order]
     ranked = _with_global_position(_indexed(df, order_cols, partitions), "__global")
     firsts = ranked.groupBy(_PID, *group).agg(F.min("__global").alias("__first_here"))
     starts = firsts.groupBy(*group).agg(F.min("__first_here").alias("__group_start"))
@@ -94,9 +92,6 @@ def with_group_position(
     keyed = g.join(starts.alias("s"), _null_safe_on(g, starts.alias("s"), group)).select(
         F.col(f"g.{_PID}").alias(_PID), *[F.col(f"g.{c}").alias(c) for c in group], "__group_start"
     )
-    # At most one row per (partition, group) that occurs in it.
-    if row_count_at_most(keyed, max_broadcast_rows):
-        keyed = F.broadcast(keyed)
     on = [_PID] + group
     cond = _null_safe_on(ranked, keyed, on)
     joined = ranked.join(keyed, cond).select(
@@ -142,7 +137,6 @@ def with_running_max(
     value: str,
     out: str,
     partitions: int | None = None,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``out`` = greatest ``value`` over the earlier rows of the same group.
 
@@ -159,9 +153,6 @@ def with_running_max(
     slices = indexed.groupBy(_PID, *group).agg(F.max(value).alias("__slice_max"))
     earlier_slices = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     carried = slices.select(_PID, *group, F.max("__slice_max").over(earlier_slices).alias("__carried"))
-    # At most one row per (partition, group) that occurs in it.
-    if row_count_at_most(carried, max_broadcast_rows):
-        carried = F.broadcast(carried)
     cond = _null_safe_on(local, carried, [_PID] + group)
     joined = local.join(carried, cond).select(*[local[c] for c in local.columns], carried["__carried"])
     result = joined.withColumn(out, F.greatest("__here", "__carried"))

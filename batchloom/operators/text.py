@@ -88,6 +88,12 @@ def token_offsets(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
+def index_words(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``(word, file_name)`` of every index token, for uses that need no offsets."""
+    words = F.transform(tokens(line), strip)
+    return lines.select(F.explode(words).alias("word"), "file_name")
+
+
 def postings_by_file(offsets: DataFrame) -> DataFrame:
     """``(word, file_name, postings, offsets)``: a word's sorted offsets within one file.
 
@@ -132,13 +138,13 @@ def render_postings(postings) -> "F.Column":
     return F.array_join(item, "")
 
 
-def document_frequency(offsets: DataFrame) -> DataFrame:
+def document_frequency(words: DataFrame) -> DataFrame:
     """``(word, files, postings)``: distinct files containing a word and its occurrences.
 
     Counted per (word, file) first, which combines inside each task, then
     per word.
     """
-    per_file = offsets.groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("__n"))
+    per_file = words.groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("__n"))
     return per_file.groupBy("word").agg(
         F.count(F.lit(1)).alias("files"), F.sum("__n").alias("postings")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from batchloom.operators import text as T
 from batchloom.operators.ordering import top_k, with_global_position
-from batchloom.sources import read_lines_with_offsets, write_lines, write_text
+from batchloom.sources import read_lines, read_lines_with_offsets, write_lines, write_text
 from batchloom.tables import table
 
 
@@ -33,7 +33,7 @@ def space_word_counts(lines: DataFrame) -> DataFrame:
 
 def run_word_count(spark: SparkSession, input_dir: str, output_dir: str, rule: str = "whitespace") -> None:
     """Count the words of a text folder; fails if ``output_dir`` exists."""
-    lines = spark.read.option("lineSep", "\n").text(input_dir).withColumnRenamed("value", "line")
+    lines = read_lines(spark, input_dir)
     counts = T.word_count(lines, rule=rule)
     write_text(counts, output_dir, "word", "count", mode="errorifexists")
 
@@ -119,7 +119,7 @@ def postings_by_file(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_frequency(spark: SparkSession, tables: str) -> DataFrame:
-    return T.document_frequency(T.token_offsets(corpus(spark, tables)))
+    return T.document_frequency(T.index_words(corpus(spark, tables)))
 
 
 def inverted_index_text(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from batchloom.operators.joins import join, latest_per_key, lookup
 from batchloom.operators.ordering import top_k, with_group_position
-from batchloom.sources import read_lines_with_offsets, read_tagged, write_lines
+from batchloom.sources import read_lines, read_lines_with_offsets, read_tagged, write_lines
 from batchloom.functions import fields, render
 from batchloom.tables import table
 
@@ -36,17 +36,15 @@ def read_relations(spark: SparkSession, input_dir: str) -> tuple[DataFrame, Data
     Products are ``product_id|price|code`` and codes ``code|name``; the code
     list's line position (file, offset) orders its entries.
     """
-    tagged = read_tagged(
-        spark, input_dir, {"products": F.col("file_name").contains("relation_a")}, default="codes", with_offsets=True
-    )
+    is_product = F.col("file_name").contains("relation_a")
     f = fields("line", "|")
-    products = tagged.where(F.col("relation") == "products").select(
+    products = read_tagged(spark, input_dir, {"products": is_product}).select(
         F.get(f, 0).cast("bigint").alias("product_id"),
         F.get(f, 1).cast("int").alias("price"),
         F.get(f, 2).alias("code"),
     )
     # Later lines win: (file name, offset) orders the entries.
-    codes = tagged.where(F.col("relation") == "codes").select(
+    codes = read_tagged(spark, input_dir, {"codes": ~is_product}, with_offsets=True).select(
         F.struct("file_name", "line_offset").alias("entry_id"),
         F.get(f, 0).alias("code"),
         F.get(f, 1).alias("name"),
@@ -106,8 +104,8 @@ def run_four_joins(spark: SparkSession, products_dir: str, codes_dir: str, outpu
 
 
 def _read_products(spark: SparkSession, path: str) -> DataFrame:
-    f = fields("value", "|")
-    return spark.read.option("lineSep", "\n").text(path).select(
+    f = fields("line", "|")
+    return read_lines(spark, path).select(
         F.get(f, 0).cast("bigint").alias("product_id"), F.get(f, 1).cast("int").alias("price"), F.get(f, 2).alias("code")
     )
 
@@ -187,7 +185,7 @@ def products_by_code_order(spark: SparkSession, tables: str) -> DataFrame:
     """Each product row's place within its code group, by price descending (NULL last)."""
     order = [F.desc_nulls_last("price"), F.asc("product_id")]
     ranked = with_group_position(_products(spark, tables).select(*PRODUCT_COLUMNS), ["code"], order)
-    return ranked.select("code", "product_id", "price", "position")
+    return ranked.select("code", "product_id", "price", "position").orderBy(F.asc_nulls_last("code"), "position")
 
 
 def _top_priced(products: DataFrame, k: int) -> DataFrame:

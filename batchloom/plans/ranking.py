@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from batchloom.operators.graph import edges_from_lists, pagerank, pagerank_step as one_round
 from batchloom.operators.ordering import top_k
-from batchloom.session import scratch_path
+from batchloom.session import checkpoint_dir
 from batchloom.sources import read_adjacency, read_lines, write_text
 from batchloom.tables import table
 
@@ -39,7 +39,8 @@ def pagerank_step(spark: SparkSession, tables: str) -> DataFrame:
 
 def pagerank_30_rounds(spark: SparkSession, tables: str, state_dir: str | None = None) -> DataFrame:
     """Thirty rounds; finished rounds are kept in ``state_dir`` so a rerun resumes."""
-    state = state_dir or scratch_path(spark, "pagerank-rounds")
+    # The session's own checkpoint folder has a new name each time; its parent stays.
+    state = state_dir or checkpoint_dir(spark).rstrip("/").rpartition("/")[0] + "/pagerank-rounds"
     return pagerank(_edges(spark, tables), 30, DAMPING, state_dir=state)
 
 

@@ -61,7 +61,7 @@ def conflicting_ids(lines: DataFrame) -> DataFrame:
 
 
 def _quarantine(lines: DataFrame, output_dir: str) -> None:
-    write_lines(rejects(parse_staff(lines)), output_dir + "_quarantine", F.col("line"), mode="overwrite")
+    write_lines(rejects(parse_staff(lines)), output_dir + "_quarantine", F.concat_ws("\t", "file_name", "line_offset", "line"), mode="overwrite")
 
 
 def run_salary_selection(spark: SparkSession, input_dir: str, output_dir: str, threshold: int = SALARY_THRESHOLD) -> None:

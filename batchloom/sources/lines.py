@@ -14,8 +14,6 @@ from typing import Iterable, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batchloom.sizing import estimated_bytes
-
 # File base names come back URL-encoded from the file metadata (a space as
 # %20); a literal '+' must survive the decoding.
 def decoded_file_name(col: Column) -> Column:
@@ -23,8 +21,14 @@ def decoded_file_name(col: Column) -> Column:
     return F.url_decode(F.replace(col, F.lit("+"), F.lit("%2B")))
 
 
+def without_cr(line) -> Column:
+    """The line without one carriage return at its end, as files with CRLF line breaks have."""
+    line = F.col(line) if isinstance(line, str) else line
+    return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def _text(spark: SparkSession, path) -> DataFrame:
-    # LF is the only line break: a CR stays inside its line.
+    # Split at LF only, so that byte offsets can count the CR of a CRLF.
     return spark.read.option("lineSep", "\n").text(path)
 
 
@@ -32,7 +36,7 @@ def read_lines(spark: SparkSession, path) -> DataFrame:
     """One row per line of every file under ``path``: ``(file_name, line)``."""
     return _text(spark, path).select(
         decoded_file_name(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("value").alias("line"),
+        without_cr("value").alias("line"),
     )
 
 
@@ -99,8 +103,12 @@ def raw_split_lines(reader) -> DataFrame:
     )
 
 
-def lines_with_offsets(raw: DataFrame, broadcast_bases: bool = True) -> DataFrame:
-    """``(file_name, line_offset, line)`` from lines tagged with their file and split."""
+def lines_with_offsets(raw: DataFrame) -> DataFrame:
+    """``(file_name, line_offset, line)`` from lines tagged with their file and split.
+
+    The table of split starts has one row per input split, that is per task, so
+    it is always broadcast.
+    """
     split_bytes = raw.groupBy("file_path", "block_start").agg(
         F.sum(F.octet_length("line") + 1).alias("split_bytes")
     )
@@ -115,33 +123,21 @@ def lines_with_offsets(raw: DataFrame, broadcast_bases: bool = True) -> DataFram
     within = raw.withColumn("nbytes", F.octet_length("line")).mapInArrow(
         _split_offsets(), _SPLIT_SCHEMA
     )
-    if broadcast_bases:
-        bases = F.broadcast(bases)
-    return within.join(bases, ["file_path", "block_start"]).select(
+    return within.join(F.broadcast(bases), ["file_path", "block_start"]).select(
         "file_name",
         (F.col("base") + F.col("local_offset")).alias("line_offset"),
-        "line",
+        without_cr("line").alias("line"),
     )
 
 
-def read_lines_with_offsets(
-    spark: SparkSession, path, max_broadcast_splits: int = 2_000_000
-) -> DataFrame:
+def read_lines_with_offsets(spark: SparkSession, path) -> DataFrame:
     """Lines with the file's base name and the byte offset where each starts.
 
     Returns ``(file_name, line_offset, line)``. The first line of a file has
     offset 0 and each next one starts after the previous line's UTF-8 bytes
-    and its LF, whatever the split layout.
+    and its LF or CRLF, whatever the split layout.
     """
-    raw = raw_split_lines(_text(spark, path))
-    # One row per input split. Their number is bounded by the files and the
-    # bytes to read, so that side is broadcast when the bound is small.
-    max_split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b"))
-    size = estimated_bytes(raw)
-    if size is None:
-        return lines_with_offsets(raw, broadcast_bases=False)
-    bound = len(raw.inputFiles()) + size // max(max_split, 1)
-    return lines_with_offsets(raw, broadcast_bases=bound <= max_broadcast_splits)
+    return lines_with_offsets(raw_split_lines(_text(spark, path)))
 
 
 def read_tagged(

@@ -42,7 +42,7 @@ def test_staff_and_trip_jobs(spark, tmp_path):
     staff = write_files(tmp_path / "s", {"e.txt": "1|D1|3500000|alpha\n2|D1|n/a|beta\n3|D2|9000000|x\n"})
     main(["salary-selection", staff, str(tmp_path / "sel")])
     assert read(spark, str(tmp_path / "sel")) == ["1|3500000", "3|9000000"]
-    assert read(spark, str(tmp_path / "sel") + "_quarantine") == ["2|D1|n/a|beta"]
+    assert read(spark, str(tmp_path / "sel") + "_quarantine") == ["e.txt\t19\t2|D1|n/a|beta"]
     main(["top-salaries", staff, str(tmp_path / "top"), "--k", "1"])
     assert read(spark, str(tmp_path / "top")) == ["3|D2|9000000|x"]
     tripsdir = write_files(tmp_path / "t", {"t.csv": "base,date,v,t\nB1,1/1/2015,10,100\n"})

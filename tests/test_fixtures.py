@@ -223,8 +223,12 @@ def test_pagerank_resumes_from_the_last_finished_round(spark, tmp_path):
     edges = spark.createDataFrame([(0, 1), (0, 2), (1, 2), (2, 1), (2, 3)], "src long, dst long")
     state = str(tmp_path / "rounds")
     pagerank(edges, 2, 0.85, n=4, state_dir=state)
-    assert sorted(p.name for p in (tmp_path / "rounds").iterdir()) == ["round=1", "round=2"]
-    resumed = {r.node: r.rank for r in pagerank(edges, 3, 0.85, n=4, state_dir=state).collect()}
+    rounds = lambda: sorted(str(p.relative_to(state)).split("/", 1)[1] for p in (tmp_path / "rounds").glob("*/run=*/round=*"))
+    assert rounds() == ["run=0/round=1", "run=0/round=2"]
+    other = {r.node: r.rank for r in pagerank(spark.createDataFrame([(0, 1), (1, 0)], "src long, dst long"), 3, state_dir="file:" + state).collect()}
+    assert all(math.isclose(other[k], 0.5, abs_tol=1e-12) for k in (0, 1))
+    resumed = {r.node: r.rank for r in pagerank(edges, 3, 0.85, n=4, state_dir="file:" + state).collect()}
+    assert "run=0/round=3" in rounds() and "run=1/round=1" not in rounds()
     fresh = {r.node: r.rank for r in pagerank(edges, 3, 0.85, n=4).collect()}
     assert resumed.keys() == fresh.keys()
     assert all(math.isclose(resumed[k], fresh[k], abs_tol=1e-12) for k in fresh)

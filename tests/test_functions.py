@@ -123,3 +123,25 @@ def test_exclusive_prefix_sums(spark, n):
         expected.append(total)
         total += v
     assert got == expected
+
+
+def test_text_files_with_crlf_read_like_lf(spark, tmp_path):
+    from batchloom.sources import read_lines, read_lines_with_offsets
+
+    (tmp_path / "a.txt").write_bytes(b"K1|x\r\n\r\nB1,1/1/2015,10,100\r\n")
+    assert [r.line for r in read_lines(spark, str(tmp_path)).collect()] == ["K1|x", "", "B1,1/1/2015,10,100"]
+    found = [(r.line_offset, r.line) for r in read_lines_with_offsets(spark, str(tmp_path)).collect()]
+    assert sorted(found) == [(0, "K1|x"), (6, ""), (8, "B1,1/1/2015,10,100")]
+
+
+def test_line_breaks_inside_columns_are_kept_apart(spark):
+    from pyspark.sql import functions as F
+
+    from batchloom.functions import fields
+    from batchloom.functions.numbers import decimal_or_null, integer_or_null
+
+    for end in ("\r", "\u0085", "\u2028", "\n"):
+        row = spark.range(1).select(
+            fields(F.lit("foo  " + end), " ").alias("pieces"), integer_or_null(F.lit("100" + end)).alias("i"), decimal_or_null(F.lit("4.5" + end)).alias("d")
+        ).first()
+        assert row.pieces == ["foo", "", end] and row.i is None and row.d is None
