@@ -26,10 +26,11 @@ def _of(values: list, index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), index.cast("int") + 1)
 
 
-def _round(state: DataFrame, capacity: list[int]) -> tuple[DataFrame, int]:
+def _round(state: DataFrame, capacity: list[int], number: int) -> tuple[DataFrame, int]:
     """One round over ``state(row, link, shard)``: the new state and the number of moves."""
     held = {r["shard"]: r["count"] for r in state.groupBy("shard").count().collect()}
-    open_shards = [s for s, most in enumerate(capacity) if held.get(s, 0) < most] or [-1]
+    # The last fiftieth is left to the final settling, so that large groups go on to the next shard.
+    open_shards = [s for s, most in enumerate(capacity) if held.get(s, 0) < most - most // 50] or [-1]
     order = F.xxhash64("link", "shard")
     size = F.struct(F.col("count").alias("members"), order.alias("tie"), F.col("shard").alias("shard"))
     groups = state.groupBy("link", "shard").count().groupBy("link")
@@ -41,8 +42,11 @@ def _round(state: DataFrame, capacity: list[int]) -> tuple[DataFrame, int]:
         "link-groups",
     )
     own = F.element_at(F.filter("sizes", lambda s: s["shard"] == F.col("shard")), 1)
+    # Of equal numbers, those in a full shard move: their partners can't come.
+    is_full, equal = ~F.col("shard").isin(open_shards), F.col("best.members") == own["members"]
+    better = F.when(equal, is_full | (F.col("best.tie") > own["tie"])).otherwise(F.col("best.members") > own["members"])
     wanted = state.join(groups, "link").select(
-        "row", "link", "shard", F.when(F.col("best") > own, F.col("best.shard")).alias("target"),
+        "row", "link", "shard", F.when(better, F.col("best.shard")).alias("target"),
         F.pmod(F.xxhash64("link"), F.lit(ADMISSION_BUCKETS)).cast("int").alias("bucket"),
     )
     wanted = saved(wanted, "wanted-moves")
@@ -57,7 +61,7 @@ def _round(state: DataFrame, capacity: list[int]) -> tuple[DataFrame, int]:
             bucket += 1
         last.append(bucket)
         share.append(room / asking[shard, bucket] if bucket < ADMISSION_BUCKETS else 0.0)
-    draw = F.pmod(F.xxhash64("row"), F.lit(1 << 20)) / (1 << 20)
+    draw = F.pmod(F.xxhash64("row", F.lit(number)), F.lit(1 << 20)) / (1 << 20)
     limit = _of(last, F.col("target"))
     admitted = (F.col("bucket") < limit) | ((F.col("bucket") == limit) & (draw < _of(share, F.col("target"))))
     moved = saved(
@@ -74,7 +78,7 @@ def propagate(members: DataFrame, capacity: list[int], rounds: int = 24) -> Data
     state = saved(members.select("row", "link", start.alias("shard")), "shard-labels")
     moves = total = sum(capacity)
     while rounds and moves > total // 1000:  # the rest moves when sizes are settled
-        state, moves = _round(state, capacity)
+        state, moves = _round(state, capacity, rounds)
         rounds -= 1
     return state
 

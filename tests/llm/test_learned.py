@@ -34,7 +34,7 @@ def test_repeated_words_by_brute_force():
 
 
 def test_text_counts():
-    counts = dict(zip(quality_rules.COUNTS, quality_rules.text_counts("A\u00f1 b|\nx y\n \nx y\n\nx y # "), strict=True))
+    counts = dict(zip(quality_rules.COUNTS, quality_rules.text_counts("A\u00f1 b|\nx y\n \nx y\n\nx y # "), strict=True))
     assert counts == {"n_words": 9, "word_chars": 11, "n_symbols": 2, "n_dup_lines": 1, "n_repeat_words": 0, "n_capitals": 1, "n_distinct_words": 5}
     assert quality_rules.text_counts(None) == (0,) * 7
 
