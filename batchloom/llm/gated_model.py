@@ -41,16 +41,36 @@ def lanes(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    """In place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max()
-    sums = np.exp(x) @ np.ones((x.shape[1], 1), x.dtype)
-    if sums.min() < 1e-30:  # a row far below the others
-        x = x - x.max(axis=1, keepdims=True)
-        sums = np.exp(x).sum(axis=1, keepdims=True)
-    return x - np.log(sums)
+def _log_softmax(wide: np.ndarray, weights: np.ndarray, targets: np.ndarray, learn: bool):
+    """Log-probability of one target to a row; with ``learn`` also its gradient by the logits.
+
+    ``wide`` holds states and a one for the bias, all from -1 to 1, so the
+    weights bound the logits and no row has to be searched for its largest one.
+    """
+    shifted, rows = weights.copy(), np.arange(len(wide))
+    shifted[-1] -= (np.abs(weights[:-1]).sum(axis=0) + weights[-1]).max()
+    logits = wide @ shifted
+    chosen = logits[rows, targets]
+    sums = np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
+    if sums.min() < 1e-30:  # a row far below the bound
+        logits = wide @ weights
+        logits -= logits.max(axis=1, keepdims=True)
+        chosen = logits[rows, targets]
+        sums = np.exp(logits, out=logits).sum(axis=1)
+    result = chosen - np.log(sums)
+    if not learn:
+        return result, None
+    logits *= (-1 / sums)[:, None]
+    logits[rows, targets] += 1
+    return result, logits
 
 
 class GatedModel:
@@ -95,17 +115,19 @@ class GatedModel:
         return self
 
     def _states(self, inputs: np.ndarray, keep: np.ndarray, state: np.ndarray):
-        """All states of a window, and what backpropagation needs of each step."""
-        n, trace, out = self.hidden, [], np.empty((*inputs.shape, self.hidden), np.float32)
-        given = self.weights["inputs"][inputs]
+        """All states of a window as (step, unit, lane), and what backpropagation needs of each step."""
+        n, trace = self.hidden, []
+        given = np.ascontiguousarray(self.weights["inputs"][inputs].transpose(0, 2, 1))
+        weights = np.ascontiguousarray(self.weights["state"].T)
+        out = np.empty((len(inputs), *state.shape), np.float32)
         for t in range(len(inputs)):
             before = state * keep[t]
-            own = before @ self.weights["state"]
-            gates = _sigmoid(given[t, :, : 2 * n] + own[:, : 2 * n])
-            update, reset = gates[:, :n], gates[:, n:]
-            new = np.tanh(given[t, :, 2 * n :] + reset * own[:, 2 * n :])
+            own = weights @ before
+            gates = _sigmoid(given[t, : 2 * n] + own[: 2 * n])
+            update, reset = gates[:n], gates[n:]
+            new = np.tanh(given[t, 2 * n :] + reset * own[2 * n :])
             state = out[t] = new + update * (before - new)
-            trace.append((before, update, reset, new, own[:, 2 * n :]))
+            trace.append((before, update, reset, new, own[2 * n :]))
         return out, trace
 
     def _outputs(self, states: np.ndarray, targets: np.ndarray, learn: bool):
@@ -113,48 +135,46 @@ class GatedModel:
         wide = np.concatenate([states, np.ones((len(states), 1), np.float32)], axis=1)
         is_word = targets < self.words
         of = np.where(is_word, targets // self.class_size, targets - self.words + self.word_classes)
-        rows = np.arange(len(targets))
-        logs = _log_softmax(wide @ self.weights["classes"])
-        result = logs[rows, of]
+        result, error = _log_softmax(wide, self.weights["classes"], of, learn)
+        gradient, back = {}, None
         if learn:
-            error = -np.exp(logs)
-            error[rows, of] += 1
             gradient = {"classes": wide.T @ error, "members": np.zeros_like(self.weights["members"])}
             back = error @ self.weights["classes"].T
-        order = np.argsort(np.where(is_word, of, self.word_classes), kind="stable")
-        ends = np.searchsorted(np.where(is_word, of, self.word_classes)[order], np.arange(self.word_classes + 1))
+        group = np.minimum(of, self.word_classes).astype(np.min_scalar_type(self.word_classes))
+        order = np.argsort(group, kind="stable")
+        ends = np.searchsorted(group[order], np.arange(self.word_classes + 1))
         for c in np.flatnonzero(np.diff(ends)):
             own = order[ends[c] : ends[c + 1]]
-            member = targets[own] - c * self.class_size
-            logs = _log_softmax(wide[own] @ self.weights["members"][c])
-            result[own] += logs[np.arange(len(own)), member]
+            rows, members = wide[own], self.weights["members"][c]
+            logs, error = _log_softmax(rows, members, targets[own] - c * self.class_size, learn)
+            result[own] += logs
             if learn:
-                error = -np.exp(logs)
-                error[np.arange(len(own)), member] += 1
-                gradient["members"][c] = wide[own].T @ error
-                back[own] += error @ self.weights["members"][c].T
-        return (result, gradient, back[:, :-1]) if learn else (result, None, None)
+                gradient["members"][c] = rows.T @ error
+                back[own] += error @ members.T
+        return result, gradient, back[:, :-1] if learn else None
 
     def _learn(self, inputs, keep, trace, back, gradient, rate: float) -> None:
         """Truncated backpropagation through one window, then an Adagrad step."""
-        n = self.hidden
-        for_state = np.empty((*inputs.shape, 3 * n), np.float32)
-        for_input = np.empty_like(for_state)
-        later = np.zeros_like(trace[0][0])
+        n, weights = self.hidden, self.weights["state"]
+        for_input = np.empty((len(inputs), 3 * n, inputs.shape[1]), np.float32)
+        later, by_state = np.zeros_like(trace[0][0]), np.zeros((3 * n, n), np.float32)
         for t in range(len(inputs) - 1, -1, -1):
             before, update, reset, new, own = trace[t]
-            here = back[t] + later
+            here, given = back[t] + later, for_input[t]
             raw = here * (1 - update) * (1 - new * new)
-            for_input[t, :, :n] = here * (before - new) * update * (1 - update)
-            for_input[t, :, n : 2 * n] = raw * own * reset * (1 - reset)
-            for_input[t, :, 2 * n :] = raw
-            for_state[t] = for_input[t]
-            for_state[t, :, 2 * n :] *= reset
-            later = (here * update + for_state[t] @ self.weights["state"].T) * keep[t]
-        gradient["state"] = np.concatenate([x[0] for x in trace]).T @ for_state.reshape(-1, 3 * n)
-        order = np.argsort(inputs.ravel(), kind="stable")
-        seen, first = np.unique(inputs.ravel()[order], return_index=True)
-        rows = np.add.reduceat(for_input.reshape(-1, 3 * n)[order], first)
+            kept = here * update
+            given[:n] = kept * (before - new) * (1 - update)
+            given[n : 2 * n] = raw * own * reset * (1 - reset)
+            given[2 * n :] = raw
+            through = given.copy()
+            through[2 * n :] *= reset
+            by_state += through @ before.T
+            later = (kept + weights @ through) * keep[t]
+        gradient["state"] = by_state.T
+        symbols = inputs.ravel().astype(np.min_scalar_type(self.start))
+        order = np.argsort(symbols, kind="stable")
+        seen, first = np.unique(symbols[order], return_index=True)
+        rows = np.add.reduceat(for_input.transpose(0, 2, 1).reshape(-1, 3 * n)[order], first)
         for name, value, at in [("inputs", rows, seen), *((k, v, slice(None)) for k, v in gradient.items())]:
             value = value / inputs.size
             self.squares[name][at] += value * value
@@ -166,22 +186,22 @@ class GatedModel:
         joined = np.concatenate(documents)
         offsets = np.cumsum([0, *(len(d) for d in documents[:-1])])
         totals = np.zeros(len(documents))
-        state = np.zeros((document.shape[1], self.hidden), np.float32)
+        state = np.zeros((self.hidden, document.shape[1]), np.float32)
         for window in self._windows(len(document)):
             numbers, places = document[window], place[window]
             used = numbers >= 0
             at = offsets[numbers] + places
             targets = np.where(used, joined[at], 0)
             inputs = np.where(used & (places > 0), joined[at - 1], self.start)
-            keep = (places > 0).astype(np.float32)[:, :, None]
+            keep = (places > 0).astype(np.float32)
             states, trace = self._states(inputs, keep, state)
             state = states[-1]
-            logs, gradient, flat = self._outputs(states[used], targets[used], rate > 0)
+            logs, gradient, flat = self._outputs(states.transpose(0, 2, 1).reshape(-1, self.hidden)[np.flatnonzero(used)], targets[used], rate > 0)
             totals += np.bincount(numbers[used], weights=logs, minlength=len(documents))
             if rate:
-                back = np.zeros_like(states)
+                back = np.zeros((*used.shape, self.hidden), np.float32)
                 back[used] = flat
-                self._learn(inputs, keep, trace, back, gradient, rate)
+                self._learn(inputs, keep, trace, np.ascontiguousarray(back.transpose(0, 2, 1)), gradient, rate)
         return totals
 
     @staticmethod

@@ -11,10 +11,11 @@ used once.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,17 +23,42 @@ from pyspark.sql import functions as F
 from batchloom.llm.gated_model import GatedModel
 from batchloom.llm.tables import most_frequent, saved
 
-#: Closes every document; no word is empty.
-END = b""
-#: Documents that run through the model together.
-GROUP_TOKENS = 4_000_000
-#: Words whose symbols a task remembers.
-REMEMBERED = 400_000
+#: Bytes of text whose documents run through the model together.
+GROUP_BYTES = 24_000_000
 
 
-def words(text: str | None) -> list[bytes]:
-    """Words between ASCII white space with A-Z in lower case, and the end."""
-    return [*(text or "").encode().lower().split(), END]
+def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of about ``GROUP_BYTES`` of text, whole texts each."""
+    held, size = [], 0
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(ends):
+            before = ends[at - 1] if at else 0
+            stop = min(len(ends), int(np.searchsorted(ends, before + GROUP_BYTES - size)) + 1)
+            held.append(batch.slice(at, stop - at))
+            size, at = size + int(ends[stop - 1] - before), stop
+            if size >= GROUP_BYTES:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of ``texts``, the index of every token's word, and where each text starts.
+
+    Words stand between ASCII white space, with A-Z in lower case. Every text is
+    closed by an empty word; a null or empty text is that alone.
+    """
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    lists = pc.ascii_split_whitespace(trimmed)
+    coded = pa.concat_arrays([lists.flatten(), pa.array([""], lists.type.value_type)]).dictionary_encode()
+    of = coded.indices.to_numpy()
+    offsets, filled = lists.offsets.to_numpy().astype(np.int64), pc.binary_length(trimmed).to_numpy() > 0
+    # An empty text is already split into one empty word.
+    of = np.insert(of[:-1], offsets[1:][filled], of[-1])
+    return coded.dictionary.cast(pa.binary()).to_pylist(), of, offsets[:-1] + np.cumsum(filled) - filled
 
 
 def ending_class(word: bytes, classes: int) -> int:
@@ -44,14 +70,10 @@ def word_counts(texts: DataFrame, classes: int) -> DataFrame:
     """``word, key, ending, count`` of all tokens of ``texts(text)``; ``key`` is the word's 64-bit hash."""
 
     def run(batches):
-        for batch in batches:
-            counts: Counter = Counter()
-            for text in batch.column(0):
-                counts.update(words(text.as_py()))
-            if counts:
-                keys = list(counts)
-                endings = pa.array([ending_class(w, classes) for w in keys], pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), endings, pa.array(counts.values(), pa.int64())], names=["word", "ending", "count"])
+        for batch in text_groups(batches):
+            found, of, _ = tokens(batch.column("text"))
+            endings = pa.array([ending_class(w, classes) for w in found], pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), endings, pa.array(np.bincount(of, minlength=len(found)))], names=["word", "ending", "count"])
 
     counted = texts.select("text").mapInArrow(run, "word binary, ending int, count long")
     return counted.groupBy("word", "ending").agg(F.sum("count").alias("count")).withColumn("key", F.xxhash64("word"))
@@ -60,47 +82,29 @@ def word_counts(texts: DataFrame, classes: int) -> DataFrame:
 class Lexicon:
     """Model symbols and counts of the most frequent words; others are told by ``key``."""
 
-    def __init__(self, frequent: list[tuple[bytes, int]], endings: dict[int, tuple[int, int]], model_words: int, classes: int, total: int, distinct: int):
-        self.counts = dict(frequent)
-        self.symbols = {w: i for i, (w, _) in enumerate(frequent[:model_words])}
-        self.model_words, self.classes, self.total, self.distinct = model_words, classes, total, distinct
-        for word, symbol in self.symbols.items():  # an ending's share is that of its other words
+    def __init__(self, frequent: list[tuple[bytes, int]], endings: dict[int, tuple[int, int]], model_words: int, classes: int):
+        self.model_words, self.classes = model_words, classes
+        self.ranks = {word: rank for rank, (word, _) in enumerate(frequent)}
+        self.counts = np.array([*(count for _, count in frequent), 0], np.int64)  # the last one is for other words
+        for word, count in frequent[:model_words]:  # an ending's share is that of its other words
             at = ending_class(word, classes)
-            count, kinds = endings[at]
-            endings[at] = (count - self.counts[word], kinds - 1)
+            endings[at] = (endings[at][0] - count, endings[at][1] - 1)
         self.endings = [endings.get(c, (0, 0)) for c in range(classes)]
         self.within = np.log10([n + 0.5 * (kinds + 1) for n, kinds in self.endings])
 
     def symbol_counts(self) -> np.ndarray:
         words = np.zeros(self.model_words)
-        for word, symbol in self.symbols.items():
-            words[symbol] = self.counts[word]
+        own = self.counts[:-1][: self.model_words]
+        words[: len(own)] = own
         return np.concatenate([words, [n for n, _ in self.endings]])
 
-    def symbol(self, word: bytes) -> int:
-        found = self.symbols.get(word)
-        return self.model_words + ending_class(word, self.classes) if found is None else found
-
-
-def _groups(batches, lexicon: Lexicon, read=lambda tokens, symbols: None):
-    """Documents in groups of about ``GROUP_TOKENS`` tokens: ids, symbols, and what ``read`` finds in each."""
-    group, size = [], 0
-    known: dict[bytes, int] = {}
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-            own = words(text.as_py())
-            for word in set(own).difference(known):
-                known[word] = lexicon.symbol(word)
-            symbols = np.fromiter(map(known.__getitem__, own), np.int32, len(own))
-            group.append((doc_id.as_py(), symbols, read(own, symbols)))
-            size += len(own)
-            if len(known) > REMEMBERED:
-                known.clear()
-            if size >= GROUP_TOKENS:
-                yield zip(*group, strict=True)
-                group, size = [], 0
-    if group:
-        yield zip(*group, strict=True)
+    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Model symbol and count of each word; the count is 0 if the word isn't frequent."""
+        ranks = np.fromiter((self.ranks.get(w, -1) for w in words), np.int32, len(words))
+        symbols = ranks.copy()
+        for i in np.flatnonzero((ranks < 0) | (ranks >= self.model_words)):
+            symbols[i] = self.model_words + ending_class(words[i], self.classes)
+        return symbols, self.counts[ranks]
 
 
 def train(texts: DataFrame, model: GatedModel, lexicon, rounds: int = 2, rate: float = 0.1) -> GatedModel:
@@ -116,9 +120,10 @@ def train(texts: DataFrame, model: GatedModel, lexicon, rounds: int = 2, rate: f
         def run(batches, start=start):
             learner, seen = start.value, 0
             initial, squares = learner.vector(), {k: v.copy() for k, v in learner.squares.items()}
-            for _, symbols, _ in _groups(batches, lexicon.value):
-                learner.run(list(symbols), rate)
-                seen += sum(map(len, symbols))
+            for batch in text_groups(batches):
+                found, of, starts = tokens(batch.column("text"))
+                learner.run(np.split(lexicon.value.look_up(found)[0][of], starts[1:]), rate)
+                seen += len(of)
             learned = learner.vector()
             learner.load(initial).squares = squares  # the worker may run another task
             if seen:
@@ -158,32 +163,29 @@ def score_documents(
     frequent.sort(key=lambda item: (-item[1], item[0]))
     endings = {r["ending"]: (r["n"], r["kinds"]) for r in counts.groupBy("ending").agg(F.sum("count").alias("n"), F.count("*").alias("kinds")).collect()}
     total, distinct = sum(n for n, _ in endings.values()), sum(k for _, k in endings.values())
-    lexicon = Lexicon(frequent, endings, word_classes * class_size, ending_classes, total, distinct)
+    lexicon = Lexicon(frequent, endings, word_classes * class_size, ending_classes)
     shared = spark.sparkContext.broadcast(lexicon)
     model = GatedModel(word_classes, class_size, ending_classes, hidden).start_from_counts(lexicon.symbol_counts())
     fitted = spark.sparkContext.broadcast(train(learned, model, shared))
 
     def run(batches):
-        lexicon, counts = shared.value, shared.value.counts
-
-        def read(own: list[bytes], symbols: np.ndarray):
-            found = np.fromiter((counts.get(w, 0) for w in own), np.int64, len(own))
-            seen, inside = found > 0, symbols >= lexicon.model_words
-            logs = np.log10(found + 0.5)
+        lexicon = shared.value
+        for batch in text_groups(batches):
+            found, of, starts = tokens(batch.column("text"))
+            symbols, counts = lexicon.look_up(found)
+            seen, inside = counts > 0, symbols >= lexicon.model_words
+            logs = np.where(seen, np.log10(counts + 0.5), 0.0)
             # Within its class a word is as likely as its count says; rare words' counts follow by join.
-            within = logs[inside & seen].sum() - lexicon.within[symbols[inside] - lexicon.model_words].sum()
-            rare = [xxhash.xxh64_intdigest(own[i], 42) for i in np.flatnonzero(~seen)]
-            return len(own), int(seen.sum()), float(logs[seen].sum()), float(within), np.array(rare, np.uint64).view(np.int64)
-
-        for ids, symbols, found in _groups(batches, lexicon, read):
-            tokens, known, logs, within, rare = zip(*found, strict=True)
-            scores = fitted.value.run(list(symbols)) / np.log(10) + within
-            sizes, keys = np.cumsum([0, *map(len, rare)]).astype(np.int32), np.concatenate(rare)
-            columns = [pa.array(ids, id_type), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()), pa.array(logs), pa.array(scores)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(sizes, pa.array(keys))], names=["doc_id", "n_tokens", "n_known", "logs", "score", "rare"])
+            within = np.where(inside, logs - lexicon.within[np.maximum(symbols - lexicon.model_words, 0)], 0.0)
+            keys = np.array([0 if known else xxhash.xxh64_intdigest(w, 42) for w, known in zip(found, seen, strict=True)], np.uint64).view(np.int64)
+            rare = ~seen[of]
+            sizes = np.diff([*starts, len(of)])
+            ends = np.cumsum([0, *np.add.reduceat(rare, starts, dtype=np.int64)]).astype(np.int32)
+            scores = fitted.value.run(np.split(symbols[of], starts[1:])) / np.log(10) + np.add.reduceat(within[of], starts)
+            columns = [batch.column("doc_id"), pa.array(sizes), pa.array(sizes - np.diff(ends)), pa.array(np.add.reduceat(logs[of], starts)), pa.array(scores)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(ends, pa.array(keys[of[rare]]))], names=["doc_id", "n_tokens", "n_known", "logs", "score", "rare"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    id_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]
     scored = texts.mapInArrow(run, f"doc_id {kind}, n_tokens long, n_known long, logs double, score double, rare array<long>")
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "document-scores")
     rare = scored.select("row", F.explode("rare").alias("key")).join(counts.select("key", "count"), "key", "left")

@@ -8,11 +8,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from batchloom.llm import language_id, quality_rules, toxicity
 from batchloom.llm.gated_model import GatedModel
-from batchloom.llm.language_model import score_documents, words
+from batchloom.llm.language_model import score_documents, text_groups, tokens
 from batchloom.llm.sharding import shard_documents
 
 ODD = [None, "", " \n\t", "12 34 !!", "a", "ß" * 5000]
@@ -102,6 +103,20 @@ def test_gradients_by_differences():
             assert (up - down) / 2e-3 == pytest.approx(steps[name][at], abs=2e-3)
 
 
+def words(text):
+    return [*(text or "").encode().lower().split(), b""]
+
+
+def test_tokens_by_brute_force():
+    texts = [*ODD, " A b\tÄ a\x0b\x0cB\x1c ", None, "x" * 30_000_000, "", "last one"]
+    batches = [pa.RecordBatch.from_arrays([pa.array(part, pa.string())], names=["text"]) for part in (texts[:3], texts[3:])]
+    groups = list(text_groups(iter(batches)))
+    assert [t for g in groups for t in g.column("text").to_pylist()] == texts and len(groups) == 2
+    for group in groups:
+        found, of, starts = tokens(group.column("text"))
+        assert [[found[i] for i in own] for own in np.split(of, starts[1:])] == [words(t) for t in group.column("text").to_pylist()]
+
+
 def test_language_model_beats_unigrams_on_unseen_texts(spark):
     train = [(i, prose(kind, 100, i)) for i, kind in enumerate(["aa", "bb"] * 100)]
     unseen = [(1000 + i, prose(kind, 60, 5000 + i)) for i, kind in enumerate(["aa", "bb"] * 10)]
