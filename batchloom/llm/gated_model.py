@@ -15,6 +15,8 @@ import numpy as np
 
 STEPS = 32
 LANES = 256
+#: Rows of a window whose class probabilities are computed at a time, so that they fit in a core's cache.
+BLOCK = 2048
 
 
 def lanes(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -114,20 +116,23 @@ class GatedModel:
         self.weights["classes"][-1] -= self.weights["classes"][-1].max()
         return self
 
-    def _states(self, inputs: np.ndarray, keep: np.ndarray, state: np.ndarray):
-        """All states of a window as (step, unit, lane), and what backpropagation needs of each step."""
+    def _states(self, inputs: np.ndarray, keep: np.ndarray, state: np.ndarray, learn: bool):
+        """All states of a window as (step, unit, lane); with ``learn`` also what backpropagation needs of each step."""
         n, trace = self.hidden, []
-        given = np.ascontiguousarray(self.weights["inputs"][inputs].transpose(0, 2, 1))
+        every = np.ascontiguousarray(self.weights["inputs"][inputs].transpose(0, 2, 1))
         weights = np.ascontiguousarray(self.weights["state"].T)
         out = np.empty((len(inputs), *state.shape), np.float32)
         for t in range(len(inputs)):
             before = state * keep[t]
-            own = weights @ before
-            gates = _sigmoid(given[t, : 2 * n] + own[: 2 * n])
-            update, reset = gates[:n], gates[n:]
-            new = np.tanh(given[t, 2 * n :] + reset * own[2 * n :])
+            given, own = every[t], weights @ before
+            own[: 2 * n] += given[: 2 * n]
+            update, reset, inner = _sigmoid(own[: 2 * n])[:n], own[n : 2 * n], own[2 * n :]
+            new = reset * inner
+            new += given[2 * n :]
+            np.tanh(new, out=new)
             state = out[t] = new + update * (before - new)
-            trace.append((before, update, reset, new, own[2 * n :]))
+            if learn:
+                trace.append((before, update, reset, new, inner))
         return out, trace
 
     def _outputs(self, states: np.ndarray, targets: np.ndarray, learn: bool):
@@ -135,11 +140,14 @@ class GatedModel:
         wide = np.concatenate([states, np.ones((len(states), 1), np.float32)], axis=1)
         is_word = targets < self.words
         of = np.where(is_word, targets // self.class_size, targets - self.words + self.word_classes)
-        result, error = _log_softmax(wide, self.weights["classes"], of, learn)
-        gradient, back = {}, None
-        if learn:
-            gradient = {"classes": wide.T @ error, "members": np.zeros_like(self.weights["members"])}
-            back = error @ self.weights["classes"].T
+        result, back = np.empty(len(wide), np.float32), np.empty_like(wide)
+        gradient = {name: np.zeros_like(self.weights[name]) for name in ("classes", "members")}
+        for at in range(0, len(wide), BLOCK):
+            part, weights = slice(at, at + BLOCK), self.weights["classes"]
+            result[part], error = _log_softmax(wide[part], weights, of[part], learn)
+            if learn:
+                gradient["classes"] += wide[part].T @ error
+                back[part] = error @ weights.T
         group = np.minimum(of, self.word_classes).astype(np.min_scalar_type(self.word_classes))
         order = np.argsort(group, kind="stable")
         ends = np.searchsorted(group[order], np.arange(self.word_classes + 1))
@@ -151,30 +159,31 @@ class GatedModel:
             if learn:
                 gradient["members"][c] = rows.T @ error
                 back[own] += error @ members.T
-        return result, gradient, back[:, :-1] if learn else None
+        return result, gradient, back[:, :-1]
 
     def _learn(self, inputs, keep, trace, back, gradient, rate: float) -> None:
         """Truncated backpropagation through one window, then an Adagrad step."""
         n, weights = self.hidden, self.weights["state"]
-        for_input = np.empty((len(inputs), 3 * n, inputs.shape[1]), np.float32)
+        for_input = np.empty((*inputs.shape, 3 * n), np.float32)
+        given = np.empty((3 * n, inputs.shape[1]), np.float32)
         later, by_state = np.zeros_like(trace[0][0]), np.zeros((3 * n, n), np.float32)
         for t in range(len(inputs) - 1, -1, -1):
             before, update, reset, new, own = trace[t]
-            here, given = back[t] + later, for_input[t]
+            here = back[t] + later
             raw = here * (1 - update) * (1 - new * new)
             kept = here * update
             given[:n] = kept * (before - new) * (1 - update)
             given[n : 2 * n] = raw * own * reset * (1 - reset)
             given[2 * n :] = raw
-            through = given.copy()
-            through[2 * n :] *= reset
-            by_state += through @ before.T
-            later = (kept + weights @ through) * keep[t]
+            for_input[t] = given.T
+            given[2 * n :] *= reset
+            by_state += given @ before.T
+            later = (kept + weights @ given) * keep[t]
         gradient["state"] = by_state.T
         symbols = inputs.ravel().astype(np.min_scalar_type(self.start))
         order = np.argsort(symbols, kind="stable")
         seen, first = np.unique(symbols[order], return_index=True)
-        rows = np.add.reduceat(for_input.transpose(0, 2, 1).reshape(-1, 3 * n)[order], first)
+        rows = np.add.reduceat(for_input.reshape(-1, 3 * n)[order], first)
         for name, value, at in [("inputs", rows, seen), *((k, v, slice(None)) for k, v in gradient.items())]:
             value = value / inputs.size
             self.squares[name][at] += value * value
@@ -194,7 +203,7 @@ class GatedModel:
             targets = np.where(used, joined[at], 0)
             inputs = np.where(used & (places > 0), joined[at - 1], self.start)
             keep = (places > 0).astype(np.float32)
-            states, trace = self._states(inputs, keep, state)
+            states, trace = self._states(inputs, keep, state, rate > 0)
             state = states[-1]
             logs, gradient, flat = self._outputs(states.transpose(0, 2, 1).reshape(-1, self.hidden)[np.flatnonzero(used)], targets[used], rate > 0)
             totals += np.bincount(numbers[used], weights=logs, minlength=len(documents))

@@ -101,10 +101,8 @@ class Lexicon:
     def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Model symbol and count of each word; the count is 0 if the word isn't frequent."""
         ranks = np.fromiter((self.ranks.get(w, -1) for w in words), np.int32, len(words))
-        symbols = ranks.copy()
-        for i in np.flatnonzero((ranks < 0) | (ranks >= self.model_words)):
-            symbols[i] = self.model_words + ending_class(words[i], self.classes)
-        return symbols, self.counts[ranks]
+        endings = np.fromiter((ending_class(w, self.classes) for w in words), np.int32, len(words))
+        return np.where((ranks < 0) | (ranks >= self.model_words), self.model_words + endings, ranks), self.counts[ranks]
 
 
 def train(texts: DataFrame, model: GatedModel, lexicon, rounds: int = 2, rate: float = 0.1) -> GatedModel:
@@ -177,13 +175,13 @@ def score_documents(
             logs = np.where(seen, np.log10(counts + 0.5), 0.0)
             # Within its class a word is as likely as its count says; rare words' counts follow by join.
             within = np.where(inside, logs - lexicon.within[np.maximum(symbols - lexicon.model_words, 0)], 0.0)
-            keys = np.array([0 if known else xxhash.xxh64_intdigest(w, 42) for w, known in zip(found, seen, strict=True)], np.uint64).view(np.int64)
-            rare = ~seen[of]
+            keys, rare = np.zeros(len(found), np.uint64), ~seen[of]
+            keys[~seen] = [xxhash.xxh64_intdigest(found[i], 42) for i in np.flatnonzero(~seen).tolist()]
             sizes = np.diff([*starts, len(of)])
             ends = np.cumsum([0, *np.add.reduceat(rare, starts, dtype=np.int64)]).astype(np.int32)
             scores = fitted.value.run(np.split(symbols[of], starts[1:])) / np.log(10) + np.add.reduceat(within[of], starts)
             columns = [batch.column("doc_id"), pa.array(sizes), pa.array(sizes - np.diff(ends)), pa.array(np.add.reduceat(logs[of], starts)), pa.array(scores)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(ends, pa.array(keys[of[rare]]))], names=["doc_id", "n_tokens", "n_known", "logs", "score", "rare"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64)[of[rare]]))], names=["doc_id", "n_tokens", "n_known", "logs", "score", "rare"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     scored = texts.mapInArrow(run, f"doc_id {kind}, n_tokens long, n_known long, logs double, score double, rare array<long>")
