@@ -30,7 +30,7 @@ def _jobs():
         "matrix-add": (matrices.run_matrix_add, "Sum of every matrix file"),
         "matrix-multiply": (matrices.run_matrix_multiply, "Product of matrix_a and matrix_b"),
         "pagerank": (ranking.run_pagerank, "Three rounds of the rank recurrence"),
-        "kmeans": (clustering.run_kmeans, "Three rounds of k-means from eight fixed centres"),
+        "kmeans": (clustering.run_kmeans, "K-means from eight fixed centres, or from data points (--k, --seed, --rounds)"),
     }
 
 
@@ -46,6 +46,10 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument("--k", type=int, default=None)
         if name == "salary-selection":
             p.add_argument("--threshold", type=int, default=staff.SALARY_THRESHOLD)
+        if name == "kmeans":
+            p.add_argument("--k", type=int, default=None, help="start from this many data points")
+            p.add_argument("--seed", type=int, default=clustering.DEFAULT_SEED)
+            p.add_argument("--rounds", type=int, default=clustering.ITERATIONS)
     joins = sub.add_parser("four-joins", help="Inner, left, right and full joins of products and codes")
     joins.add_argument("products")
     joins.add_argument("codes")
@@ -61,6 +65,8 @@ def main(argv: list[str] | None = None) -> int:
         staff.run_top_salaries(spark, args.input, args.output, args.k)
     elif args.job == "salary-selection":
         staff.run_salary_selection(spark, args.input, args.output, args.threshold)
+    elif args.job == "kmeans":
+        clustering.run_kmeans(spark, args.input, args.output, args.k, args.seed, args.rounds)
     else:
         jobs[args.job][0](spark, args.input, args.output)
     return 0

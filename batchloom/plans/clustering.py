@@ -25,12 +25,22 @@ def fit(points: DataFrame, centers=START_CENTERS, iterations: int = ITERATIONS)
     return K.kmeans_rounds(points, centers, iterations, COORDS)
 
 
-def run_kmeans(spark: SparkSession, input_dir: str, output_dir: str, iterations: int = ITERATIONS) -> None:
-    """Cluster the ``x y`` points of ``input_dir``; write ``cluster TAB x y`` lines."""
+def run_kmeans(
+    spark: SparkSession, input_dir: str, output_dir: str, k: int | None = None, seed: int = DEFAULT_SEED, iterations: int = ITERATIONS
+) -> None:
+    """Cluster the ``x y`` points of ``input_dir``; write ``cluster TAB x y`` lines.
+
+    With ``k`` the start is that many distinct data points chosen by ``seed``,
+    otherwise the eight fixed centres.
+    """
+    if iterations < 1 or (k is not None and k < 1):
+        raise ValueError("k-means needs at least one centre and one round")
     pts = read_points(read_lines(spark, input_dir)).select(
         F.get("features", 0).alias("x"), F.get("features", 1).alias("y")
     )
-    last = fit(K.finite_points(pts, COORDS), START_CENTERS, iterations)[-1]
+    pts = K.finite_points(pts, COORDS)
+    start = START_CENTERS if k is None else K.init_centers(pts, k, seed, COORDS)
+    last = fit(pts, start, iterations)[-1]
     frame = K.centers_frame(spark, last, COORDS)
     write_lines(frame, output_dir, F.concat(F.col("cluster").cast("string"), F.lit("\t"), F.col("x").cast("string"), F.lit(" "), F.col("y").cast("string")))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from batchloom.operators.ordering import top_k, with_group_position
 from batchloom.operators.relational import select_at_least
 from batchloom.sources import read_lines_with_offsets, write_lines
-from batchloom.sources.records import STAFF_COLUMNS, parse_staff, rejects, valid
+from batchloom.sources.records import STAFF_COLUMNS, parse_staff, rejects, valid, write_rejects
 from batchloom.tables import table
 
 SALARY_THRESHOLD = 3_500_000
@@ -60,15 +60,11 @@ def conflicting_ids(lines: DataFrame) -> DataFrame:
     return per_id.where(F.size("salaries") > 1)
 
 
-def _quarantine(lines: DataFrame, output_dir: str) -> None:
-    write_lines(rejects(parse_staff(lines)), output_dir + "_quarantine", F.concat_ws("\t", "file_name", "line_offset", "line"), mode="overwrite")
-
-
 def run_salary_selection(spark: SparkSession, input_dir: str, output_dir: str, threshold: int = SALARY_THRESHOLD) -> None:
     """Write ``emp_id|salary`` lines; bad numbers go to ``<output>_quarantine``."""
     lines = read_lines_with_offsets(spark, input_dir)
     write_lines(salary_selection(lines, threshold), output_dir, F.concat_ws("|", "emp_id", "salary"))
-    _quarantine(lines, output_dir)
+    write_rejects(parse_staff(lines), output_dir)
 
 
 def run_top_salaries(spark: SparkSession, input_dir: str, output_dir: str, k: int = TOP_K) -> None:
@@ -76,7 +72,7 @@ def run_top_salaries(spark: SparkSession, input_dir: str, output_dir: str, k: in
     lines = read_lines_with_offsets(spark, input_dir)
     best = top_salaries(lines, k).orderBy("position").coalesce(1)
     write_lines(best, output_dir, F.concat_ws("|", "emp_id", "dept_id", "salary", "emp_info"))
-    _quarantine(lines, output_dir)
+    write_rejects(parse_staff(lines), output_dir)
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,6 +21,7 @@ from batchloom.functions import (
     strip,
     weekday_label,
 )
+from batchloom.sources.sinks import write_lines
 
 LINE_KEYS = ["file_name", "line_offset"]
 QUARANTINE_COLUMNS = ["file_name", "line_offset", "line"]
@@ -37,6 +38,11 @@ def rejects(parsed: DataFrame, with_reason: bool = False) -> DataFrame:
     return parsed.where(F.col("reject").isNotNull()).select(*cols)
 
 
+def write_rejects(parsed: DataFrame, output_dir: str) -> None:
+    """Write the quarantined lines to ``<output_dir>_quarantine``: file name, offset and line, tab-separated."""
+    write_lines(rejects(parsed), output_dir + "_quarantine", F.concat_ws("\t", *QUARANTINE_COLUMNS), mode="overwrite")
+
+
 # Staff records: emp_id|dept_id|salary|emp_info. Empty pieces collapse, so
 # later fields shift left; lines with fewer than four pieces are skipped.
 STAFF_COLUMNS = ["file_name", "line_offset", "emp_id", "dept_id", "salary", "emp_info"]

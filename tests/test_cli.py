@@ -38,6 +38,27 @@ def test_pagerank_and_kmeans_jobs(spark, tmp_path):
     assert len(read(spark, str(tmp_path / "km"))) == 8
 
 
+def test_kmeans_from_data_points(spark, tmp_path):
+    pts = write_files(tmp_path / "p", {"pts.txt": "1 1\n1 3\n1 1\n1 3\n"})
+    main(["kmeans", pts, str(tmp_path / "two"), "--k", "2", "--rounds", "1", "--seed", "7"])
+    assert sorted(line.split("\t")[1] for line in read(spark, str(tmp_path / "two"))) == ["1.0 1.0", "1.0 3.0"]
+    main(["kmeans", pts, str(tmp_path / "one"), "--k", "1"])
+    assert read(spark, str(tmp_path / "one")) == ["0\t1.0 2.0"]
+    with pytest.raises(ValueError):
+        main(["kmeans", pts, str(tmp_path / "none"), "--k", "0"])
+
+
+def test_movie_and_video_rejects(spark, tmp_path):
+    movies = write_files(tmp_path / "m", {"m.txt": "1::A::Drama|War\n2::B\n3::C::War\n"})
+    main(["genre-count", movies, str(tmp_path / "genres")])
+    assert read(spark, str(tmp_path / "genres")) == ["Drama\t1", "War\t2"]
+    assert read(spark, str(tmp_path / "genres_quarantine")) == ["m.txt\t16\t2::B"]
+    videos = write_files(tmp_path / "v", {"v.txt": "a|u|1|Music|9|9|4.5\nb|u|1|Music|9|9|high\nc|u\n"})
+    main(["top-categories", videos, str(tmp_path / "top")])
+    assert read(spark, str(tmp_path / "top")) == ["Music 4.5000"]
+    assert read(spark, str(tmp_path / "top_quarantine")) == ["v.txt\t20\tb|u|1|Music|9|9|high", "v.txt\t41\tc|u"]
+
+
 def test_staff_and_trip_jobs(spark, tmp_path):
     staff = write_files(tmp_path / "s", {"e.txt": "1|D1|3500000|alpha\n2|D1|n/a|beta\n3|D2|9000000|x\n"})
     main(["salary-selection", staff, str(tmp_path / "sel")])
