@@ -73,7 +73,7 @@ def identify(text: str | None, dictionaries: dict[str, bytes], min_margin: float
     second best. Ties go to the first language in alphabetical order.
     """
     data = letters(text or "")
-    if not data or not dictionaries:
+    if not dictionaries or not any(map(str.isalpha, text or "")):  # signs such as ½ pass as parts of words
         return UNDETERMINED, 0.0
     blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
     sizes = {lang: sum(len(_compressor(d).compress(b)) for b in blocks) for lang, d in sorted(dictionaries.items())}

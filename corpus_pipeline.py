@@ -8,12 +8,16 @@ starts over from the last written one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchloom.llm import language_id, queries, toxicity
 from batchloom.llm.block_naming import exact_duplicates
 from batchloom.llm.simhash import near_duplicates
 from batchloom.llm.tables import documents, labels, saved
 
+#: Column that numbers the rows while a stage looks for copies.
+ROW = "__row"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those whose language can't be told."""
@@ -28,16 +32,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where("predicted = 0").select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row, as ids may be null or repeated."""
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _first_of_groups(numbered: DataFrame, groups: DataFrame) -> DataFrame:
+    """The row with the smallest ``doc_id`` of each group in ``groups(ROW, group)``, rows without an id last."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)).alias("first")
+    kept = numbered.select(ROW, "doc_id").join(groups, ROW).groupBy("group").agg(first).select(f"first.{ROW}")
+    return numbered.join(saved(kept, "kept-documents"), ROW, "left_semi").drop(ROW)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of equal texts."""
-    kept = saved(exact_duplicates(docs).where("kept").select("doc_id"), "kept-documents")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of equal texts: that with the smallest id, or any if none has an id."""
+    numbered = _numbered(docs)
+    return _first_of_groups(numbered, exact_duplicates(numbered, id_col=ROW).select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    kept = saved(near_duplicates(docs).where("doc_id = component_id").select("doc_id"), "kept-documents")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of every group of near duplicates: that with the smallest id, or any if none has an id."""
+    numbered = _numbered(docs)
+    found = near_duplicates(numbered, id_col=ROW, shingle_words=4, max_distance=4)
+    return _first_of_groups(numbered, found.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from batchloom.llm.gated_model import GatedModel
 from batchloom.llm.language_model import score_documents, text_groups, tokens
 from batchloom.llm.sharding import shard_documents
 
-ODD = [None, "", " \n\t", "12 34 !!", "a", "ß" * 5000]
+ODD = [None, "", " \n\t", "12 34 !!", "½ ²", "a", "ß" * 5000]
 SYLLABLES = {"aa": ["ba", "na", "ma", "la", "ra"], "bb": ["schu", "kro", "tzi", "pfe", "gru"]}
 
 
