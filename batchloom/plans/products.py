@@ -7,7 +7,7 @@ list is first reduced to its latest entry per code (largest ``entry_id``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchloom.operators.joins import join, latest_per_key, lookup
@@ -61,25 +61,22 @@ def code_joins(products: DataFrame, codes: DataFrame, how: str) -> DataFrame:
     )
 
 
+def _rows_of_joins() -> dict[str, Column]:
+    """For each join kind, which rows of the full join belong to it."""
+    has_product, has_entry = F.col("product_id").isNotNull(), F.col("entry_id").isNotNull()
+    return {"inner": has_product & has_entry, "left": has_product, "right": has_entry, "full": F.lit(True)}
+
+
 def four_joins(products: DataFrame, codes: DataFrame) -> DataFrame:
     """All four join results, each row tagged with its ``join_kind``.
 
     The full join is computed once; the inner, left and right results are
     its rows that have both sides, a product side, or an entry side.
     """
-    full = code_joins(products, codes, "full")
-    has_product = F.col("product_id").isNotNull()
-    has_entry = F.col("entry_id").isNotNull()
-    kinds = F.filter(
-        F.array(
-            F.when(has_product & has_entry, F.lit("inner")),
-            F.when(has_product, F.lit("left")),
-            F.when(has_entry, F.lit("right")),
-            F.lit("full"),
-        ),
-        lambda x: x.isNotNull(),
+    kinds = F.array(*[F.when(belongs, F.lit(kind)) for kind, belongs in _rows_of_joins().items()])
+    return code_joins(products, codes, "full").select(
+        F.explode(F.filter(kinds, lambda x: x.isNotNull())).alias("join_kind"), "code", "product_id", "price", "name"
     )
-    return full.select(F.explode(kinds).alias("join_kind"), "code", "product_id", "price", "name")
 
 
 def write_join_outputs(products: DataFrame, codes: DataFrame, output_prefix: str) -> None:
@@ -89,11 +86,11 @@ def write_join_outputs(products: DataFrame, codes: DataFrame, output_prefix: str
     are written. Rows print as ``code TAB product_id|price|name`` with NULL as
     an empty field; each folder must not exist yet.
     """
-    rows = four_joins(products, codes).persist()
+    rows = code_joins(products, codes, "full").persist()
     try:
         line = F.concat(F.coalesce(F.col("code"), F.lit("")), F.lit("\t"), render("|", "product_id", "price", "name"))
-        for kind, suffix in JOIN_SUFFIXES.items():
-            write_lines(rows.where(F.col("join_kind") == kind), output_prefix + suffix, line, mode="errorifexists")
+        for kind, belongs in _rows_of_joins().items():
+            write_lines(rows.where(belongs), output_prefix + JOIN_SUFFIXES[kind], line, mode="errorifexists")
     finally:
         rows.unpersist()
 

@@ -165,6 +165,20 @@ def test_top_categories(spark):
     assert [r.text for r in videos.top_categories(lines_frame(spark, VIDEOS), 1).collect()] == ["Animals 5.0000"]
 
 
+def test_related_coverage(spark):
+    def line(video, *related):
+        return "|".join([video, "u", "1", "Music", "60", "100", "4.5", "1", "1", *related])
+
+    lines = [line("v1", "v2", "v9", "v2", ""), line("v2", "v1"), line("v2", "v8"), line("v3"), line("", "v3", "v1")]
+    rows = videos.related_coverage(lines_frame(spark, lines)).collect()
+    assert sorted((r.video_id, r.related, r.known) for r in rows) == [("", 2, 2), ("v1", 3, 2), ("v2", 1, 0), ("v2", 1, 1)]
+
+
+def test_conflicting_ids(spark):
+    lines = ["1|D1|100|a", "1|D2|200|b", "1|D1|100|c", "2|D1|300|d", "2|D1|300|d", "3|D1|x|e", "3|D1|5|e"]
+    assert [(r.emp_id, r.records, r.salaries) for r in staff.conflicting_ids(lines_frame(spark, lines)).collect()] == [(1, 3, [100, 200])]
+
+
 def cells(spark, triples):
     return spark.createDataFrame(triples, "row_id long, col_id long, value long")
 
