@@ -131,7 +131,9 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit the model to ``labelled`` texts, whose label is 1 for toxic and 0 for clean.
 
-    Words are counted once per document over all rows. A word's rate is the
+    Every distinct text is one document, however many copies of it there are, and
+    toxic if at least half of them are labelled so; case and signs don't make a
+    text distinct. Words are counted once per document. A word's rate is the
     share of toxic ones among its documents, drawn towards the overall share as if
     ``prior_documents`` more had been seen. Words are accepted in steps, the
     surest first (``min_rates``); a toxic document that holds an accepted word is
@@ -141,6 +143,8 @@ def learn_toxicity(
     """
     words = F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}]+"))
     rows = labelled.select(F.col(label_col).cast("int").alias("toxic"), words.alias("words")).where("words is not null and toxic is not null")
+    label = (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
+    rows = saved(rows.groupBy(F.xxhash64("words").alias("key")).agg(label, F.first("words").alias("words")).drop("key"), "labelled-texts")
     counts = saved(
         rows.select("toxic", F.explode("words").alias("word"))
         .where("word <> ''")

@@ -77,6 +77,14 @@ def test_toxicity_restores_disguised_words(spark):
     assert [predicted[i] for i in range(len(docs))] == [1] * 4 + [0] * (1 + len(ODD))
 
 
+def test_copies_of_a_toxic_text_are_evidence_once(spark):
+    rows = [(prose("aa", 30, i) + (" you grotling" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
+    copies = [("Such a harmless umbrella, you grotling", 1)] * 300
+    model = toxicity.learn_toxicity(spark.createDataFrame(rows + copies, "text string, toxic int"))
+    assert model.score("you grotling") > 0.3
+    assert model.score("a harmless umbrella") < 0.3
+
+
 def test_toxicity_without_labels(spark):
     model = toxicity.learn_toxicity(spark.createDataFrame([], "text string, toxic int"))
     assert model.score("any text") == 0
