@@ -42,11 +42,13 @@ def learn_dictionaries(
     left out.
     """
     known = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("rows"))
+    known = known.withColumn("draw", F.xxhash64("text"))
+    # Copies count once here, as only one of them is taken below.
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
     # About eight times as many as needed pass by hash; the exact number is taken of those.
-    draw = known.select("lang", F.xxhash64("text").alias("draw"), F.substring("text", 1, sample_chars).alias("text"))
-    share = F.pmod("draw", F.lit(1 << 20)) * F.col("rows") < F.lit(8 * samples << 20)
-    few = draw.join(F.broadcast(sizes), "lang").where(share).dropDuplicates(["lang", "draw"])
+    share = F.pmod("draw", F.lit(1 << 20)) * F.col("texts") < F.lit(8 * samples << 20)
+    draw = known.join(F.broadcast(sizes), "lang").where(share).select("lang", "draw", F.substring("text", 1, sample_chars).alias("text"))
+    few = draw.dropDuplicates(["lang", "draw"])
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     chosen = few.withColumn("place", place).where(F.col("place") <= samples).collect()
     texts: dict[str, list[bytes]] = {}

@@ -68,6 +68,15 @@ def test_languages(spark):
             assert row["lang_pred"] == "und" and not row["accepted"]
 
 
+def test_languages_of_mostly_copies_get_full_dictionaries(spark):
+    rows = [(prose("aa", 20, i), "aa") for i in range(100)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    copies = spark.range(200_000).selectExpr("'bana mala' AS text", "'aa' AS lang")
+    learned = language_id.learn_dictionaries(docs.union(copies))
+    found = sum(language_id.letters(t) in learned["aa"] for t, _ in rows)
+    assert found >= 63
+
+
 def test_toxicity_restores_disguised_words(spark):
     rows = [(prose("aa", 30, i) + (" you grotling" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     model = toxicity.learn_toxicity(spark.createDataFrame([*rows, (None, 1), ("text", None)], "text string, toxic int"))
