@@ -36,10 +36,10 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """A raw-content dictionary for every language of ``labelled``.
 
-    It is made of the starts of ``samples`` texts per language, chosen by hash,
-    so at most ``samples * sample_chars`` characters per language reach the
-    driver whatever the size of the table. Rows without text or language are
-    left out.
+    It is made of one part each of ``samples`` texts per language. Their hashes
+    choose the texts and the place of the part, as many texts may open alike. At
+    most ``samples * sample_chars`` characters per language reach the driver
+    whatever the size of the table. Rows without text or language are left out.
     """
     known = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
     known = known.withColumn("draw", F.xxhash64("text"))
@@ -47,7 +47,10 @@ def learn_dictionaries(
     sizes = known.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
     # About eight times as many as needed pass by hash; the exact number is taken of those.
     share = F.pmod("draw", F.lit(1 << 20)) * F.col("texts") < F.lit(8 * samples << 20)
-    draw = known.join(F.broadcast(sizes), "lang").where(share).select("lang", "draw", F.substring("text", 1, sample_chars).alias("text"))
+    # Other bits of the hash than those above choose where in the text its part starts.
+    starts = F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1
+    part = F.substring("text", (F.pmod(F.shiftright("draw", 20), starts) + 1).cast("int"), F.lit(sample_chars))
+    draw = known.join(F.broadcast(sizes), "lang").where(share).select("lang", "draw", part.alias("text"))
     few = draw.dropDuplicates(["lang", "draw"])
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     chosen = few.withColumn("place", place).where(F.col("place") <= samples).collect()

@@ -77,6 +77,12 @@ def test_languages_of_mostly_copies_get_full_dictionaries(spark):
     assert found >= 63
 
 
+def test_dictionaries_hold_more_than_a_common_opening(spark):
+    rows = [(prose("aa", 100, 0) + " " + prose("bb", 400, i), "bb") for i in range(80)]
+    learned = language_id.learn_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    assert learned["bb"].count(b"schu") > 500
+
+
 def test_toxicity_restores_disguised_words(spark):
     rows = [(prose("aa", 30, i) + (" you grotling" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     model = toxicity.learn_toxicity(spark.createDataFrame([*rows, (None, 1), ("text", None)], "text string, toxic int"))
