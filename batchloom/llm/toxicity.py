@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -29,47 +29,67 @@ LOOK_ALIKES = {
 SUBSTITUTED, REPEATED, SEPARATED = -1.0, -0.5, -0.2
 PUNCTUATION = ".,;:!?()[]{}<>\"'`´“”„«»…#%&*$|-_/\\~=+"
 
-_SPACED = re.compile(r"(?<!\S)[^\s|](?:[ .\-_][^\s|]){2,}(?!\S)")
+_SPACED = re.compile(r"(?<!\w)[^\s|](?:[ .\-_][^\s|]){2,}(?!\w)")
 _RUN = re.compile(r"([^\W\d_])\1\1")
 
 
 class CharacterModel:
-    """Smoothed letter trigrams of a weighted word list."""
+    """How likely a letter follows: as in the words of a weighted list, or by letter trigrams outside it.
+
+    A state is a space and the beginning of a listed word, or the last two signs of another word.
+    """
 
     def __init__(self, words: dict[str, int]):
-        self.counts: dict[str, Counter] = defaultdict(Counter)
+        self.starts, self.trigrams, self.contexts = Counter({" ": sum(words.values())}), Counter(), Counter()
         for word, weight in words.items():
-            padded = f"  {word} "
-            for i in range(2, len(padded)):
-                self.counts[padded[i - 2 : i]][padded[i]] += weight
-        self.totals = {context: sum(c.values()) for context, c in self.counts.items()}
-
-    def log(self, context: str, letter: str) -> float:
-        count = self.counts[context][letter] if context in self.counts else 0
-        return math.log((count + 0.1) / (self.totals.get(context, 0) + 5.0))
-
-
-def restore(written: str, model: CharacterModel) -> str:
-    """The likeliest word behind ``written``, by Viterbi decoding of its letter lattice."""
-    paths = {"  ": (0.0, "")}
-    for sign in written:
-        following: dict[str, tuple[float, str]] = {}
-
-        def reach(state: str, score: float, word: str, following=following) -> None:
-            if state not in following or (score, word) > following[state]:
-                following[state] = (score, word)
-
-        for state, (score, word) in paths.items():
-            if sign.isalpha():
-                reach(state[1] + sign, score + model.log(state, sign), word + sign)
-                if state[1] == sign:
-                    reach(state, score + REPEATED, word)
-            for letter in LOOK_ALIKES.get(sign, ""):
-                reach(state[1] + letter, score + SUBSTITUTED + model.log(state, letter), word + letter)
+            padded = f" {word} "
+            for i in range(1, len(padded)):
+                before = padded[max(0, i - 2) : i]
+                self.starts[padded[: i + 1]] += weight
+                self.trigrams[before + padded[i]] += weight
+                self.contexts[before] += weight
+
+    def follow(self, state: str, letter: str) -> tuple[str, float]:
+        """The state after ``letter`` and the letter's log-probability; a space ends the word."""
+        known, longer = self.starts.get(state, 0), state + letter
+        if count := self.starts.get(longer):
+            return longer, math.log(count / (known + 1))
+        before = state[-2:]
+        share = (self.trigrams.get(before + letter, 0) + 0.1) / (self.contexts.get(before, 0) + 5.0)
+        return longer[-2:], math.log(share / (known + 1))
+
+
+def restore(written: str, model: CharacterModel) -> set[str]:
+    """The listed words in the likeliest reading of ``written``, by Viterbi decoding of its letter lattice.
+
+    A sign other than a letter or digit may also stand between two words.
+    """
+    paths: dict[str, tuple[float, tuple]] = {" ": (0.0, ())}
+    for sign in f"{written} ":
+        following: dict[str, tuple[float, tuple]] = {}
+
+        def reach(state: str, score: float, words: tuple, following=following) -> None:
+            if state not in following or score > following[state][0]:
+                following[state] = (score, words)
+
+        readings = [(sign, 0.0)] if sign.isalpha() else [(letter, SUBSTITUTED) for letter in LOOK_ALIKES.get(sign, "")]
+        for state, (score, words) in paths.items():
+            for letter, cost in readings:
+                longer, change = model.follow(state, letter)
+                reach(longer, score + cost + change, words)
+                if state[-1] == letter:
+                    reach(state, score + cost + REPEATED, words)
             if not sign.isalnum():
-                reach(state, score + SEPARATED, word)
+                reach(state, score + SEPARATED, words)
+                if state != " ":
+                    ended, change = model.follow(state, " ")
+                    reach(" ", score + change, (words, ended[1:-1]) if ended in model.starts else words)
         paths = following or paths
-    return max((score + model.log(state, " "), word) for state, (score, word) in paths.items())[1]
+    found, words = set(), paths[" "][1]
+    while words:
+        words, word = words
+        found.add(word)
+    return found
 
 
 @dataclass
@@ -79,37 +99,35 @@ class ToxicityModel:
     rates: dict[str, float]
     floor: float
     spelling: CharacterModel
-    cache: dict[str, float] = field(default_factory=dict)
+    cache: dict[str, list[str]] = field(default_factory=dict)
 
     def __getstate__(self):
         return self.__dict__ | {"cache": {}}
 
-    def rate(self, token: str) -> float:
-        """The rate of a token's word, restored first if the token looks disguised."""
+    def toxic_words(self, token: str) -> list[str]:
+        """The words with a rate in ``token``, as they are written and restored."""
         word = token.strip(PUNCTUATION)
-        if found := self.rates.get(word):
-            return found
+        if word in self.rates:
+            return [word]
         if word.isalpha() and not _RUN.search(word):
-            return 0.0
+            return []
         if len(token) > 40 or not any(c.isalpha() for c in token):
-            return 0.0
-        return max(self.rates.get(restore(x, self.spelling), 0.0) for x in {word, token})
+            return []
+        written = "".join(c if c.isalpha() else " " for c in token).split()
+        return [w for w in {*written, *restore(token, self.spelling)} if w in self.rates]
 
     def score(self, text: str | None) -> float:
         """The chance, from 0 to 1, that at least one word makes the text toxic."""
         text = (text or "").lower()
-        tokens = set(text.split())
-        tokens.update(re.sub(r"[ .\-_]", "", spaced) for spaced in _SPACED.findall(text))
-        clean, cache = 1 - self.floor, self.cache
-        for token in tokens:
-            rate = cache.get(token)
-            if rate is None:
+        found, cache = set(), self.cache
+        for token in {*text.split(), *_SPACED.findall(text)}:
+            words = cache.get(token)
+            if words is None:
                 if len(cache) >= 500_000:
                     cache.clear()
-                rate = cache[token] = self.rate(token)
-            if rate:
-                clean *= 1 - rate
-        return 1 - clean
+                words = cache[token] = self.toxic_words(token)
+            found.update(words)
+        return 1 - (1 - self.floor) * math.prod(1 - self.rates[w] for w in sorted(found))
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
@@ -157,8 +175,11 @@ def learn_toxicity(
     prior = prior_documents * share
     rate = (F.col("toxic") + prior) / (F.col("documents") + prior_documents)
     telling = most_frequent(counts.where(rate >= min_rates[-1]), "toxic", max_terms)
-    clean = {r["word"]: r["documents"] - r["toxic"] for r in telling.collect()}
-    frequent = {r["word"]: r["documents"] for r in most_frequent(counts, "documents", max_terms).collect()}
+    documents = {r["word"]: (r["documents"], r["toxic"]) for r in telling.collect()}
+    clean = {w: n - toxic for w, (n, toxic) in documents.items()}
+    # A word found mostly in toxic documents may be a misspelt insult, so it isn't listed as a word of its own.
+    usual = counts.where("2 * toxic < documents")
+    frequent = {r["word"]: r["documents"] for r in most_frequent(usual, "documents", max_terms).collect()}
 
     toxic = rows.where("toxic = 1").withColumn("row", F.monotonically_increasing_id())
     toxic = toxic.select("row", F.explode("words").alias("word"))
@@ -170,7 +191,7 @@ def learn_toxicity(
         rates |= sure
         accepted = left.sparkSession.createDataFrame([(w,) for w in sure], "word string")
         left = saved(left.join(left.join(F.broadcast(accepted), "word").select("row").distinct(), "row", "left_anti"), "toxic-words")
-    return ToxicityModel(rates, min(share, 0.02), CharacterModel(frequent | dict.fromkeys(rates, 100)))
+    return ToxicityModel(rates, min(share, 0.02), CharacterModel(frequent | {w: documents[w][0] for w in rates}))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:

@@ -92,6 +92,23 @@ def test_toxicity_restores_disguised_words(spark):
     assert [predicted[i] for i in range(len(docs))] == [1] * 4 + [0] * (1 + len(ODD))
 
 
+GROTLING = {"such": 900, "a": 2000, "up": 500, "looser": 200, "bana": 300, "aida": 50, "grotling": 40, "loser": 90}
+
+
+def grotling_model():
+    return toxicity.ToxicityModel({"grotling": 0.9, "loser": 0.8}, 0.01, toxicity.CharacterModel(GROTLING))
+
+
+@pytest.mark.parametrize("text", ["up,grotling", "grotling/bana", "such...gr0tling", "such a g r o t l i n g", "such a g r o t l i n g!"])
+def test_insults_joined_to_neighbours_are_found(text):
+    assert grotling_model().score(text) > 0.3
+
+
+@pytest.mark.parametrize("text", ["looser", "such a bana!", "b a n a", "x" * 100_000, "a-" * 50_000])
+def test_usual_words_stay_clean(text):
+    assert grotling_model().score(text) < 0.3
+
+
 def test_copies_of_a_toxic_text_are_evidence_once(spark):
     rows = [(prose("aa", 30, i) + (" you grotling" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     copies = [("Such a harmless umbrella, you grotling", 1)] * 300
