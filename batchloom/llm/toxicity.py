@@ -30,7 +30,8 @@ SUBSTITUTED, REPEATED, SEPARATED = -1.0, -0.5, -0.2
 PUNCTUATION = ".,;:!?()[]{}<>\"'`´“”„«»…#%&*$|-_/\\~=+"
 
 _SPACED = re.compile(r"(?<!\w)[^\s|](?:[ .\-_][^\s|]){2,}(?!\w)")
-_RUN = re.compile(r"([^\W\d_])\1\1")
+_TWICE = re.compile(r"([^\W\d_])\1")
+_SIGN = re.compile(f"[{re.escape(''.join(LOOK_ALIKES))}]")
 
 
 class CharacterModel:
@@ -49,6 +50,9 @@ class CharacterModel:
                 self.trigrams[before + padded[i]] += weight
                 self.contexts[before] += weight
 
+    def lists(self, word: str) -> bool:
+        return f" {word} " in self.starts
+
     def follow(self, state: str, letter: str) -> tuple[str, float]:
         """The state after ``letter`` and the letter's log-probability; a space ends the word."""
         known, longer = self.starts.get(state, 0), state + letter
@@ -109,9 +113,10 @@ class ToxicityModel:
         word = token.strip(PUNCTUATION)
         if word in self.rates:
             return [word]
-        if word.isalpha() and not _RUN.search(word):
+        # Such a word has no other reading, or is a common one of its own.
+        if word.isalpha() and not _SIGN.search(token) and (not _TWICE.search(word) or self.spelling.lists(word)):
             return []
-        if len(token) > 40 or not any(c.isalpha() for c in token):
+        if not any(c.isalpha() for c in token):
             return []
         written = "".join(c if c.isalpha() else " " for c in token).split()
         return [w for w in {*written, *restore(token, self.spelling)} if w in self.rates]

@@ -104,6 +104,11 @@ def test_insults_joined_to_neighbours_are_found(text):
     assert grotling_model().score(text) > 0.3
 
 
+@pytest.mark.parametrize("text", ["grootling", "grottlinng", "gr" + "o" * 60 + "tling", "g r o t l i n g " + "b a n a " * 20, "gr00tling"])
+def test_repeated_letters_and_long_tokens_are_decoded(text):
+    assert grotling_model().score(text) > 0.3
+
+
 @pytest.mark.parametrize("text", ["looser", "such a bana!", "b a n a", "x" * 100_000, "a-" * 50_000])
 def test_usual_words_stay_clean(text):
     assert grotling_model().score(text) < 0.3
