@@ -161,8 +161,9 @@ def learn_toxicity(
     ``prior_documents`` more had been seen. Words are accepted in steps, the
     surest first (``min_rates``); a toxic document that holds an accepted word is
     no evidence for its other words, which copies of it would make look toxic too.
-    The driver receives at most ``max_terms`` candidates and as many frequent
-    words for the spelling model. Rows without text or label are left out.
+    The driver receives all candidates, and it is an error if they are more than
+    ``max_terms``, as insults would be lost; the spelling model takes as many
+    frequent words. Rows without text or label are left out.
     """
     words = F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}]+"))
     rows = labelled.select(F.col(label_col).cast("int").alias("toxic"), words.alias("words")).where("words is not null and toxic is not null")
@@ -179,7 +180,9 @@ def learn_toxicity(
     share = rows.agg(F.avg("toxic")).first()[0] or 0.0
     prior = prior_documents * share
     rate = (F.col("toxic") + prior) / (F.col("documents") + prior_documents)
-    telling = most_frequent(counts.where(rate >= min_rates[-1]), "toxic", max_terms)
+    telling = counts.where(rate >= min_rates[-1])
+    if (candidates := telling.count()) > max_terms:
+        raise ValueError(f"{candidates} words may be toxic, more than max_terms={max_terms}; raise it if the driver has the memory")
     documents = {r["word"]: (r["documents"], r["toxic"]) for r in telling.collect()}
     clean = {w: n - toxic for w, (n, toxic) in documents.items()}
     # A word found mostly in toxic documents may be a misspelt insult, so it isn't listed as a word of its own.

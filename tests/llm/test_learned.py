@@ -122,6 +122,12 @@ def test_copies_of_a_toxic_text_are_evidence_once(spark):
     assert model.score("a harmless umbrella") < 0.3
 
 
+def test_no_insult_is_left_out_silently(spark):
+    rows = [(prose("aa", 30, i) + (" you grotling" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
+    with pytest.raises(ValueError, match="max_terms=1"):
+        toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"), max_terms=1)
+
+
 def test_toxicity_without_labels(spark):
     model = toxicity.learn_toxicity(spark.createDataFrame([], "text string, toxic int"))
     assert model.score("any text") == 0
