@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchloom.llm import byte_bpe, language_id, quality_rules, toxicity
+from batchloom.llm import byte_bpe, fill_in_middle, language_id, quality_rules, toxicity, warc
 from batchloom.llm.block_naming import exact_duplicates
 from batchloom.llm.language_model import score_documents
 from batchloom.llm.packing import pack_documents
+from batchloom.llm.periodic_runs import periodic_runs
 from batchloom.llm.sharding import shard_documents
 from batchloom.llm.simhash import near_duplicates
 from batchloom.llm.tables import documents, fold, labels, saved
 from batchloom.llm.token_counts import token_counts as count_tokens
+from batchloom.session import scratch_path
 
 #: Closes every document in a packed sequence.
 END_ID = 2
@@ -100,3 +102,47 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one of its equal texts that stays."""
     return exact_duplicates(documents(spark, folder))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it is read back from web archives that store equal payloads once."""
+    pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
+    archives = scratch_path(spark, "archives")
+    warc.write_archives(pages, archives)
+    records = warc.read_archives(spark, archives)
+    id_type = pages.schema["page_id"].dataType
+
+    def page_id(urn: str) -> Column:
+        return F.nullif(F.substring_index(urn, ":", -1), F.lit("")).cast(id_type)
+
+    is_revisit = F.col("record_type") == "revisit"
+    return records.select(
+        page_id("record_id").alias("page_id"),
+        F.when(is_revisit, F.col("http_length")).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
+        F.when(is_revisit, F.substring_index("payload_digest", ":", -1)).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        "record_type",
+        page_id("refers_to").alias("refers_to"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document in short: their number, the strongest one, and digests of all runs and of the collapsed text."""
+    one = F.expr("transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\\n')")
+    return periodic_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(one, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def middle_cuts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for filling in the middle, with digests of the output and of the text rebuilt from it."""
+    cut = fill_in_middle.fill_in_middle(documents(spark, folder))
+    return cut.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
