@@ -26,6 +26,10 @@ from batchloom.llm.tables import map_batches, saved
 
 #: How a text is split before merging; each match is encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: From this many white-space characters in a row on, they are split off before the pattern is applied,
+#: as the library's stack overflows when it matches some 700,000 at once.
+LONG_SPACE = 100_000
+_LONG_SPACE_RUN = regex.compile(rf"\p{{White_Space}}{{{LONG_SPACE},}}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -65,7 +69,15 @@ class Codec:
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        return array("I", self._encoding.encode_ordinary(text)).tobytes()
+        ids, start = array("I"), 0
+        for space in _LONG_SPACE_RUN.finditer(text) if len(text) >= LONG_SPACE else ():
+            # By the pattern, white space is one match up to the last character before a word.
+            end = space.end() - (space.end() < len(text))
+            ids.extend(self._encoding.encode_ordinary(text[start : space.start()]))
+            ids.extend(self._encoding._encode_single_piece(text[space.start() : end]))
+            start = end
+        ids.extend(self._encoding.encode_ordinary(text[start:]))
+        return ids.tobytes()
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""

@@ -164,13 +164,19 @@ def learn_rules(
 def fit_rules(labelled: DataFrame, label_col: str = "quality", max_rows: int = 50_000) -> list[Rule]:
     """Learn rules from rows with ``COUNTS``, ``doc_id`` and a label (1 good, 0 poor).
 
-    At most ``max_rows`` rows, chosen by a hash of their id, reach the driver.
+    About ``max_rows`` rows, chosen by a hash of their id and counts, reach the
+    driver; if there are no more than that, all do.
     """
     names = features()
-    rows = labelled.where(F.col(label_col).isNotNull()).select(F.xxhash64("doc_id").alias("draw"), (F.col(label_col) == 0).alias("poor"), *[c.alias(n) for n, c in names.items()])
-    sample = rows.orderBy("draw", *names).limit(max_rows).toPandas()
+    draw = F.pmod(F.xxhash64("doc_id", *COUNTS), F.lit(1 << 30))
+    known = labelled.where(F.col(label_col).isNotNull()).withColumn("draw", draw)
+    # The share is taken inside the tasks, so what they send doesn't grow with the table.
+    share = min(1.0, max_rows / max(1, known.count()))
+    chosen = known.where(F.col("draw") < int(share * (1 << 30)))
+    sample = chosen.select("draw", (F.col(label_col) == 0).alias("poor"), *[c.alias(n) for n, c in names.items()]).toPandas()
     if sample.empty:
         return []
+    sample = sample.sort_values(["draw", *names], ignore_index=True)
     return learn_rules({n: sample[n].to_numpy(float) for n in names}, sample["poor"].to_numpy(bool))
 
 

@@ -29,8 +29,8 @@ from batchloom.llm.tables import map_batches, saved
 BITS = 64
 #: Variants that one bucket's task holds at most, on average.
 BUCKET_VARIANTS = 4_000_000
-#: Fingerprints that are dealt out together.
-CHUNK = 4096
+#: Fingerprints that are dealt out together, and by one task.
+CHUNK, TASK_FINGERPRINTS = 4096, 8192
 
 
 def fingerprint(text: str | None, shingle_words: int = 4, seed: int = 42) -> int:
@@ -128,7 +128,8 @@ def near_links(distinct: DataFrame, max_distance: int = 4) -> DataFrame:
     """
     if max_distance % 2 or max_distance < 0:
         raise ValueError("max_distance must be even, so that variants can meet in the middle")
-    variants = distinct.count() * len(ball(max_distance // 2))
+    count = distinct.count()
+    variants = count * len(ball(max_distance // 2))
     bucket_bits = max(8, int(np.ceil(np.log2(max(1, variants) / BUCKET_VARIANTS))))
     reached = np.unique(bucket_of(ball(max_distance // 2), bucket_bits))
 
@@ -150,7 +151,9 @@ def near_links(distinct: DataFrame, max_distance: int = 4) -> DataFrame:
         a, b = _star_links(own, int(key[0]), bucket_bits, max_distance)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    dealt = distinct.select("fingerprint").mapInArrow(deal, "bucket long, own binary")
+    # A fingerprint grows to some kilobytes here, so few of them make a task.
+    spread = distinct.select("fingerprint").repartition(count // TASK_FINGERPRINTS + 1)
+    dealt = spread.mapInArrow(deal, "bucket long, own binary")
     return dealt.groupBy("bucket").applyInPandas(meet, "a long, b long").distinct()
 
 
@@ -162,7 +165,7 @@ def near_duplicates(
     ``fingerprint`` is 16 lower-case hexadecimal digits. Documents are linked
     when their fingerprints differ in at most ``max_distance`` bits;
     ``component_id`` is the smallest id reachable over links, the own id
-    included. Texts without a word have fingerprint zero and are linked like any
+    included. Ids are read as long integers. Texts without a word have fingerprint zero and are linked like any
     other. Rows with a null id get the component of their fingerprint, which is
     null if no row with that fingerprint has an id.
     """

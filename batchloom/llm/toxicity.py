@@ -12,10 +12,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchloom.llm.tables import map_batches, most_frequent, saved
@@ -98,11 +98,12 @@ def restore(written: str, model: CharacterModel) -> set[str]:
 
 @dataclass
 class ToxicityModel:
-    """How toxic documents with a word are, and the spelling model that finds disguised words."""
+    """How toxic documents with a word are, the spelling model that finds disguised words, and words it must leave alone."""
 
     rates: dict[str, float]
     floor: float
     spelling: CharacterModel
+    usual: frozenset[str] = frozenset()
     cache: dict[str, list[str]] = field(default_factory=dict)
 
     def __getstate__(self):
@@ -113,6 +114,8 @@ class ToxicityModel:
         word = token.strip(PUNCTUATION)
         if word in self.rates:
             return [word]
+        if word in self.usual:
+            return []
         # Such a word has no other reading, or is a common one of its own.
         if word.isalpha() and not _SIGN.search(token) and (not _TWICE.search(word) or self.spelling.lists(word)):
             return []
@@ -135,42 +138,49 @@ class ToxicityModel:
         return 1 - (1 - self.floor) * math.prod(1 - self.rates[w] for w in sorted(found))
 
 
+def distinct_words(text: Column | str) -> Column:
+    """The distinct lower-case words of a text, joined by single spaces: less to move than the text or an array."""
+    return F.array_join(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), " ")
+
+
 def with_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
-    """``text, toxic`` of the documents that ``labels`` covers.
+    """``words, toxic`` of the documents that ``labels`` covers, the words as by :func:`distinct_words`.
 
     Both tables grow with the corpus, so they always meet in a shuffled join.
     """
     known = labels.select(id_col, F.col(label_col).alias("toxic")).where("toxic is not null")
-    return docs.select(id_col, F.col(text_col).alias("text")).join(known.hint("merge"), id_col).drop(id_col)
+    return docs.select(id_col, distinct_words(text_col).alias("words")).join(known.hint("merge"), id_col).drop(id_col)
 
 
 def learn_toxicity(
     labelled: DataFrame,
-    text_col: str = "text",
-    label_col: str = "toxic",
-    max_terms: int = 50_000,
+    frequent_words: int = 50_000,
     min_rates: tuple[float, ...] = (0.8, 0.6, 0.4),
     prior_documents: float = 20.0,
 ) -> ToxicityModel:
-    """Fit the model to ``labelled`` texts, whose label is 1 for toxic and 0 for clean.
+    """Fit the model to ``labelled(words, toxic)``, where ``toxic`` is 1 for toxic and 0 for clean texts.
 
-    Every distinct text is one document, however many copies of it there are, and
-    toxic if at least half of them are labelled so; case and signs don't make a
-    text distinct. Words are counted once per document. A word's rate is the
-    share of toxic ones among its documents, drawn towards the overall share as if
+    ``words`` holds a text's distinct words, see :func:`distinct_words`. Every
+    distinct text is one document, however many copies of it there are, and toxic
+    if at least half of them are labelled so; case and signs don't make a text
+    distinct. Words are counted once per document. A word's rate is the share of
+    toxic ones among its documents, drawn towards the overall share as if
     ``prior_documents`` more had been seen. Words are accepted in steps, the
     surest first (``min_rates``); a toxic document that holds an accepted word is
     no evidence for its other words, which copies of it would make look toxic too.
-    The driver receives all candidates, and it is an error if they are more than
-    ``max_terms``, as insults would be lost; the spelling model takes as many
-    frequent words. Rows without text or label are left out.
+    Candidates stay in a table, and the driver receives accepted words only.
+
+    The spelling model takes the ``frequent_words`` most frequent words. Every word
+    found mostly in clean texts, however rare, that it would read as a toxic one is
+    put on the list of words that are never restored. Rows without words or label are
+    left out.
     """
-    words = F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}]+"))
-    rows = labelled.select(F.col(label_col).cast("int").alias("toxic"), words.alias("words")).where("words is not null and toxic is not null")
+    rows = labelled.select(F.col("toxic").cast("int").alias("toxic"), "words").where("words is not null and toxic is not null")
     label = (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
     rows = saved(rows.groupBy(F.xxhash64("words").alias("key")).agg(label, F.first("words").alias("words")).drop("key"), "labelled-texts")
+    word = F.explode(F.split("words", " ")).alias("word")
     counts = saved(
-        rows.select("toxic", F.explode("words").alias("word"))
+        rows.select("toxic", word)
         .where("word <> ''")
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("documents"))
@@ -179,27 +189,38 @@ def learn_toxicity(
     )
     share = rows.agg(F.avg("toxic")).first()[0] or 0.0
     prior = prior_documents * share
-    rate = (F.col("toxic") + prior) / (F.col("documents") + prior_documents)
-    telling = counts.where(rate >= min_rates[-1])
-    if (candidates := telling.count()) > max_terms:
-        raise ValueError(f"{candidates} words may be toxic, more than max_terms={max_terms}; raise it if the driver has the memory")
-    documents = {r["word"]: (r["documents"], r["toxic"]) for r in telling.collect()}
-    clean = {w: n - toxic for w, (n, toxic) in documents.items()}
+    telling = counts.where((F.col("toxic") + prior) / (F.col("documents") + prior_documents) >= min_rates[-1])
     # A word found mostly in toxic documents may be a misspelt insult, so it isn't listed as a word of its own.
     usual = counts.where("2 * toxic < documents")
-    frequent = {r["word"]: r["documents"] for r in most_frequent(usual, "documents", max_terms).collect()}
+    frequent = {r["word"]: r["documents"] for r in most_frequent(usual, "documents", frequent_words).collect()}
 
-    toxic = rows.where("toxic = 1").withColumn("row", F.monotonically_increasing_id())
-    toxic = toxic.select("row", F.explode("words").alias("word"))
-    left = saved(toxic.join(F.broadcast(telling.select("word")), "word"), "toxic-words")
-    rates: dict[str, float] = {}
+    toxic = rows.where("toxic = 1").withColumn("row", F.monotonically_increasing_id()).select("row", word)
+    candidates = telling.select("word", "documents", (F.col("documents") - F.col("toxic")).alias("clean"))
+    left = saved(toxic.join(candidates.hint("merge"), "word"), "toxic-words")
+    rates, spelling = {}, frequent
     for least in min_rates:
-        seen = {r["word"]: r["count"] for r in left.groupBy("word").count().collect()}
-        sure = {w: x for w, n in seen.items() if (x := (n + prior) / (n + clean[w] + prior_documents)) >= least}
-        rates |= sure
-        accepted = left.sparkSession.createDataFrame([(w,) for w in sure], "word string")
+        seen = left.groupBy("word", "documents", "clean").count()
+        sure = seen.withColumn("rate", (F.col("count") + prior) / (F.col("count") + F.col("clean") + prior_documents)).where(F.col("rate") >= least).collect()
+        rates |= {r["word"]: r["rate"] for r in sure}
+        spelling |= {r["word"]: r["documents"] for r in sure}
+        accepted = left.sparkSession.createDataFrame([(r["word"],) for r in sure], "word string")
         left = saved(left.join(left.join(F.broadcast(accepted), "word").select("row").distinct(), "row", "left_anti"), "toxic-words")
-    return ToxicityModel(rates, min(share, 0.02), CharacterModel(frequent | {w: documents[w][0] for w in rates}))
+    model = ToxicityModel(rates, min(share, 0.02), CharacterModel(spelling))
+    return replace(model, usual=_misread(usual, model))
+
+
+def _misread(usual: DataFrame, model: ToxicityModel) -> frozenset[str]:
+    """The words of ``usual`` that ``model`` would restore to toxic ones; few, as they must look like one."""
+    shared = usual.sparkSession.sparkContext.broadcast(model)
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        model = shared.value
+        misread = [not model.rates.keys().isdisjoint(restore(w.as_py(), model.spelling)) for w in batch.column("word")]
+        return batch.filter(pa.array(misread, pa.bool_()))
+
+    # Other words of letters alone are never restored.
+    doubled = usual.select("word").where(F.col("word").rlike(r"(\p{L})\1"))
+    return frozenset(r["word"] for r in map_batches(doubled, run, "word string").collect())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:

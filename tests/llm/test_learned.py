@@ -83,9 +83,14 @@ def test_dictionaries_hold_more_than_a_common_opening(spark):
     assert learned["bb"].count(b"schu") > 500
 
 
+def learned(spark, rows, **settings):
+    frame = spark.createDataFrame(rows, "text string, toxic int")
+    return toxicity.learn_toxicity(frame.select(toxicity.distinct_words("text").alias("words"), "toxic"), **settings)
+
+
 def test_toxicity_restores_disguised_words(spark):
     rows = [(prose("aa", 30, i) + (" you grotling" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
-    model = toxicity.learn_toxicity(spark.createDataFrame([*rows, (None, 1), ("text", None)], "text string, toxic int"))
+    model = learned(spark, [*rows, (None, 1), ("text", None)])
     docs = ["such a grotling", "such a gr0tl1ng!", "g r o t l i n g", "grooootling", "bana mala", *ODD]
     scored = toxicity.score_toxicity(spark.createDataFrame([(i, t, 1) for i, t in enumerate(docs)], "doc_id int, text string, predicted int"), model)
     predicted = {r["doc_id"]: r["predicted"] for r in scored.collect()}
@@ -117,19 +122,32 @@ def test_usual_words_stay_clean(text):
 def test_copies_of_a_toxic_text_are_evidence_once(spark):
     rows = [(prose("aa", 30, i) + (" you grotling" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     copies = [("Such a harmless umbrella, you grotling", 1)] * 300
-    model = toxicity.learn_toxicity(spark.createDataFrame(rows + copies, "text string, toxic int"))
+    model = learned(spark, rows + copies)
     assert model.score("you grotling") > 0.3
     assert model.score("a harmless umbrella") < 0.3
 
 
-def test_no_insult_is_left_out_silently(spark):
-    rows = [(prose("aa", 30, i) + (" you grotling" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
-    with pytest.raises(ValueError, match="max_terms=1"):
-        toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"), max_terms=1)
+def test_usual_words_stay_clean_outside_the_spelling_list(spark):
+    rows = [(prose("aa", 30, i) + (" you grotling" if i % 4 == 0 else " a grottling" if i % 40 == 1 else ""), int(i % 4 == 0)) for i in range(400)]
+    for frequent_words in (0, 50_000):
+        model = learned(spark, rows, frequent_words=frequent_words)
+        assert model.usual == {"grottling"}
+        assert model.score("you grotling") > 0.3 and model.score("you grotliing") > 0.3
+        assert model.score("such a grottling!") < 0.3
+
+
+def test_many_toxic_words(spark):
+    letters = "abcdefghijklmnopqrst"
+    insults = ["zz" + "".join(letters[i // 20**k % 20] for k in range(4)) for i in range(60_000)]
+    # Every insult lies in 30 toxic texts that differ in one word each.
+    toxic = [(f"{' '.join(insults[start::30])} {letters[i // 20]}{letters[i % 20]}x", 1) for start in range(30) for i in range(30)]
+    rows = toxic + [(prose("aa", 9, i), 0) for i in range(900)]
+    model = learned(spark, rows)
+    assert set(insults) <= set(model.rates)
 
 
 def test_toxicity_without_labels(spark):
-    model = toxicity.learn_toxicity(spark.createDataFrame([], "text string, toxic int"))
+    model = learned(spark, [])
     assert model.score("any text") == 0
 
 

@@ -2,12 +2,14 @@
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from batchloom.llm import byte_bpe, packing
@@ -41,6 +43,29 @@ def test_round_trip_equals_the_library(spark, ranks, chunk, overlap):
         assert bytes(row["decoded"]) == text.encode()
 
 
+SPACES = [" ", "\t", "\n", "\r\n", " \u2028"]
+
+
+def test_long_white_space_is_split_as_the_pattern_does(ranks, monkeypatch):
+    codec, draw = byte_bpe.Codec(ranks), random.Random(4)
+    texts = ["".join(draw.choices([*SPACES, "\x1c", "a", "!", "1", "'s"], k=draw.randint(0, 60))) for _ in range(2000)]
+    expected = [codec.encode(t) for t in texts]
+    monkeypatch.setattr(byte_bpe, "LONG_SPACE", 2)
+    monkeypatch.setattr(byte_bpe, "_LONG_SPACE_RUN", re.compile(r"[ \t\n\r\u2028]{2,}"))
+    assert [codec.encode(t) for t in texts] == expected
+
+
+def test_a_million_spaces(spark, ranks):
+    texts = [form.format(sign * 1_000_000) for sign in " \t\n" for form in ("{}", "a{0} b{0}!")]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(8)
+    coded = byte_bpe.decode(byte_bpe.encode(frame, ranks), ranks)
+    assert all(bytes(r["decoded"]).decode() == texts[r["doc_id"]] for r in coded.collect())
+    found = {r["doc_id"]: r["tokens"] for r in packing.pack_documents(frame, byte_bpe.Codec(ranks).encode, 2).groupBy("doc_id").agg(F.sum("length").alias("tokens")).collect()}
+    assert found == {r["doc_id"]: r["n"] + 1 for r in coded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n")).collect()}
+    # A run is as many tokens longer as its spaces are more.
+    assert found[0] - 1 == 1_000_000
+
+
 def test_json_vocabulary_gives_the_same_ids(folder, ranks):
     own = byte_bpe.read_json_ranks(f"{folder}/byte_bpe_50k.json")
     assert own == ranks
