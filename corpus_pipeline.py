@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Every stage takes the documents that the stage before it kept. The stages write
-their result as Parquet to the shared checkpoint folder, so a failed stage
-starts over from the last written one.
+Every stage takes the documents that the stage before it kept. Each result is written
+as Parquet to the shared checkpoint folder, so a lost executor costs no more than
+the stage at hand. A new run starts from the beginning.
 """
 
 from __future__ import annotations
@@ -38,10 +38,13 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def _first_of_groups(numbered: DataFrame, groups: DataFrame) -> DataFrame:
-    """The row with the smallest ``doc_id`` of each group in ``groups(ROW, group)``, rows without an id last."""
+    """The row with the smallest ``doc_id`` of each group in ``groups(ROW, group)``, rows without an id last.
+
+    The rows that stay grow with the corpus, so they are never broadcast.
+    """
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)).alias("first")
     kept = numbered.select(ROW, "doc_id").join(groups, ROW).groupBy("group").agg(first).select(f"first.{ROW}")
-    return numbered.join(saved(kept, "kept-documents"), ROW, "left_semi").drop(ROW)
+    return numbered.join(saved(kept, "kept-documents").hint("merge"), ROW, "left_semi").drop(ROW)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
