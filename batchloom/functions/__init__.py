@@ -20,7 +20,7 @@ from batchloom.functions.numbers import (
 )
 from batchloom.functions.dates import WEEKDAY_LABELS, parse_date, weekday_label
 from batchloom.functions.render import fixed, render
-from batchloom.functions.arrays import with_exclusive_prefix_sums
+from batchloom.functions.arrays import exclusive_prefix_sums
 from batchloom.functions.vectors import distance, squared_distance
 
 __all__ = [
@@ -39,7 +39,7 @@ __all__ = [
     "weekday_label",
     "fixed",
     "render",
-    "with_exclusive_prefix_sums",
+    "exclusive_prefix_sums",
     "distance",
     "squared_distance",
 ]

@@ -1,60 +1,45 @@
 """Running sums over array columns, computed inside one row.
 
-Spark has no array scan, and a window over exploded elements would shuffle
-every element. Summing each prefix directly costs n^2 for an n-element
-array; summing in blocks of ``block`` elements costs about
-``n * block / 2 + (n / block)^2 / 2``, which keeps arrays of thousands of
-elements cheap while staying a composition of built-in higher-order
-functions, evaluated in the JVM next to the scan with no shuffle.
+Spark has no array scan, and a window over exploded elements would shuffle every
+element. Here an aggregate carries the total and appends it to the sums so far, which
+copies them with every element. Arrays longer than a block are therefore summed
+block by block, each from the total of the blocks before it. All of it is built-in
+higher-order functions, evaluated in the JVM next to the scan with no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK = 64
+BLOCK = 64
 
 
-def _sum(arr: Column) -> Column:
-    return F.aggregate(arr, F.lit(0).cast("long"), lambda acc, x: acc + x)
+def _total(arr: Column) -> Column:
+    return F.aggregate(arr, F.lit(0).cast("long"), lambda total, x: total + x)
 
 
-def _pinned(name: str) -> Column:
-    # Referencing a staged column twice keeps the optimizer from inlining
-    # its expression into a per-element lambda, where it would be
-    # recomputed for every element.
-    return F.when(F.size(F.col(name)) >= 0, F.col(name))
+def _sums_before(arr: Column, start: Column) -> Column:
+    """For each element, ``start`` plus the elements before it."""
+    begin = F.struct(start.cast("long").alias("total"), F.array().cast("array<long>").alias("sums"))
 
+    def step(state: Column, x: Column) -> Column:
+        return F.struct((state["total"] + x).alias("total"), F.array_append(state["sums"], state["total"]).alias("sums"))
 
-def with_exclusive_prefix_sums(
-    df: DataFrame, col: str, out: str, block: int = DEFAULT_BLOCK
-) -> DataFrame:
-    """Add ``out``: for ``[a0, a1, a2, ...]`` the array ``[0, a0, a0 + a1, ...]``.
+    return F.aggregate(arr, begin, step, lambda state: state["sums"])
+
+
+def exclusive_prefix_sums(col: str, block: int = BLOCK) -> Column:
+    """``[0, a0, a0 + a1, ...]`` for the array column ``[a0, a1, a2, ...]`` of longs.
 
     NULL arrays give NULL; empty arrays give empty arrays.
     """
-    totals, starts = f"__{out}_totals", f"__{out}_starts"
     arr = F.col(col)
-    n_blocks = F.floor((F.size(arr) + (block - 1)) / block).cast("int")
-    staged = df.withColumn(
-        totals,
-        F.when(
-            n_blocks > 0,
-            F.transform(
-                F.sequence(F.lit(0), n_blocks - 1),
-                lambda b: _sum(F.slice(arr, b * block + 1, block)),
-            ),
-        ).otherwise(F.array().cast("array<long>")),
-    )
-    staged = staged.withColumn(
-        starts,
-        F.transform(_pinned(totals), lambda x, b: _sum(F.slice(F.col(totals), 1, b))),
-    )
-
-    def at(x, i):
-        b = (i / block).cast("int")
-        return F.get(F.col(starts), b) + _sum(F.slice(arr, b * block + 1, i - b * block))
-
-    staged = staged.withColumn(out, F.when(F.size(F.col(starts)) >= 0, F.transform(arr, at)))
-    return staged.drop(totals, starts)
+    blocks = F.sequence(F.lit(0), F.floor((F.size(arr) - 1) / block).cast("int"))
+
+    def part(number: Column) -> Column:
+        return F.slice(arr, number * block + 1, F.lit(block))
+
+    starts = _sums_before(F.transform(blocks, lambda b: _total(part(b))), F.lit(0))
+    by_block = F.flatten(F.transform(starts, lambda start, b: _sums_before(part(b), start)))
+    return F.when(F.size(arr) <= block, _sums_before(arr, F.lit(0))).otherwise(by_block)

@@ -16,7 +16,7 @@ from batchloom.functions._util import as_col
 INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
 
 # An optionally signed decimal number with an optional fraction.
-DECIMAL_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\z"
+DECIMAL_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?\\z"
 
 
 def integer_or_null(col, type_name: str = "bigint") -> Column:

@@ -62,4 +62,8 @@ def strip(col) -> Column:
 
 def utf16_length(col) -> Column:
     """Length in UTF-16 code units: a character beyond U+FFFF counts 2."""
-    return F.shiftright(F.octet_length(F.encode(as_col(col), "UTF-16LE")), 1).cast("long")
+    c = as_col(col)
+    bytes_of = F.octet_length(c)
+    # Encoding is slow, and ASCII text has one unit to each byte.
+    units = F.when(bytes_of == F.length(c), bytes_of).otherwise(F.shiftright(F.octet_length(F.encode(c, "UTF-16LE")), 1))
+    return units.cast("long")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchloom.functions import fields, strip, tokens, utf16_length, with_exclusive_prefix_sums
+from batchloom.functions import fields, strip, tokens, utf16_length, exclusive_prefix_sums
 
 RULES = ("whitespace", "space")
 
@@ -77,7 +77,7 @@ def token_offsets(lines: DataFrame, line: str = "line") -> DataFrame:
         "file_name", "line_offset", F.transform(tokens(line), strip).alias("__words")
     ).where(F.size("__words") > 0)
     steps = words.withColumn("__steps", F.transform("__words", lambda w: utf16_length(w) + 1))
-    summed = with_exclusive_prefix_sums(steps, "__steps", "__before")
+    summed = steps.withColumn("__before", exclusive_prefix_sums("__steps"))
     pairs = summed.select(
         "file_name", "line_offset", F.explode(F.arrays_zip("__words", "__before")).alias("__p")
     )

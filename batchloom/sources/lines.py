@@ -27,16 +27,24 @@ def without_cr(line) -> Column:
     return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def _ended(line: str, crlf: bool) -> Column:
+    return (without_cr(line) if crlf else F.col(line)).alias("line")
+
+
 def _text(spark: SparkSession, path) -> DataFrame:
     # Split at LF only, so that byte offsets can count the CR of a CRLF.
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def read_lines(spark: SparkSession, path) -> DataFrame:
-    """One row per line of every file under ``path``: ``(file_name, line)``."""
+def read_lines(spark: SparkSession, path, crlf: bool = True) -> DataFrame:
+    """One row per line of every file under ``path``: ``(file_name, line)``.
+
+    Lines end with LF, or with CR LF too unless ``crlf`` is off; then a CR belongs to
+    its line.
+    """
     return _text(spark, path).select(
         decoded_file_name(F.col("_metadata.file_name")).alias("file_name"),
-        without_cr("value").alias("line"),
+        _ended("value", crlf),
     )
 
 
@@ -103,11 +111,10 @@ def raw_split_lines(reader) -> DataFrame:
     )
 
 
-def lines_with_offsets(raw: DataFrame) -> DataFrame:
+def lines_with_offsets(raw: DataFrame, crlf: bool = True) -> DataFrame:
     """``(file_name, line_offset, line)`` from lines tagged with their file and split.
 
-    The table of split starts has one row per input split, that is per task, so
-    it is always broadcast.
+    The table of split starts has one row per input split.
     """
     split_bytes = raw.groupBy("file_path", "block_start").agg(
         F.sum(F.octet_length("line") + 1).alias("split_bytes")
@@ -123,21 +130,21 @@ def lines_with_offsets(raw: DataFrame) -> DataFrame:
     within = raw.withColumn("nbytes", F.octet_length("line")).mapInArrow(
         _split_offsets(), _SPLIT_SCHEMA
     )
-    return within.join(F.broadcast(bases), ["file_path", "block_start"]).select(
+    return within.join(bases, ["file_path", "block_start"]).select(
         "file_name",
         (F.col("base") + F.col("local_offset")).alias("line_offset"),
-        without_cr("line").alias("line"),
+        _ended("line", crlf),
     )
 
 
-def read_lines_with_offsets(spark: SparkSession, path) -> DataFrame:
+def read_lines_with_offsets(spark: SparkSession, path, crlf: bool = True) -> DataFrame:
     """Lines with the file's base name and the byte offset where each starts.
 
     Returns ``(file_name, line_offset, line)``. The first line of a file has
     offset 0 and each next one starts after the previous line's UTF-8 bytes
-    and its LF or CRLF, whatever the split layout.
+    and its LF or CRLF, whatever the split layout. ``crlf`` is as in :func:`read_lines`.
     """
-    return lines_with_offsets(raw_split_lines(_text(spark, path)))
+    return lines_with_offsets(raw_split_lines(_text(spark, path)), crlf)
 
 
 def read_tagged(

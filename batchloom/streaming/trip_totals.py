@@ -26,15 +26,17 @@ def start(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     compact_every: int | None = None,
+    crlf: bool = True,
 ) -> StreamingQuery:
     """Fold every new trip file of ``input_dir`` into the totals in ``output_dir``.
 
     With ``compact_every``, every that many batches the partials so far are
-    folded into a snapshot (see :func:`compact_totals`).
+    folded into a snapshot (see :func:`compact_totals`). With ``crlf``, lines may end
+    with CR LF; otherwise a CR belongs to its line, which is then no valid count.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = lines_with_offsets(batch).persist()
+        lines = lines_with_offsets(batch, crlf).persist()
         try:
             write_partial(trip_totals(lines), output_dir, PARTIALS, batch_id)
             write_partial(rejects(parse_trips(lines), with_reason=True), output_dir, QUARANTINE, batch_id)

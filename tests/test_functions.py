@@ -12,7 +12,7 @@ from batchloom.functions import (
     tokens,
     utf16_length,
     weekday_label,
-    with_exclusive_prefix_sums,
+    exclusive_prefix_sums,
 )
 
 
@@ -82,7 +82,7 @@ def test_integer_range_follows_the_target_type(spark):
     assert one(spark, lambda c: integer_or_null(c, "int"), "-2147483648") == -2147483648
 
 
-@pytest.mark.parametrize("text, expected", [("4.5", 4.5), ("5", 5.0), ("N/A", None), ("", None), (".5", 0.5)])
+@pytest.mark.parametrize("text, expected", [("4.5", 4.5), ("5", 5.0), ("N/A", None), ("", None), (".5", None), ("4.", None), ("-4.25", -4.25)])
 def test_decimal_or_null(spark, text, expected):
     assert one(spark, decimal_or_null, text) == expected
 
@@ -117,7 +117,7 @@ def test_render_keeps_null_positions(spark):
 def test_exclusive_prefix_sums(spark, n):
     values = [(i * 7) % 11 for i in range(n)]
     df = spark.createDataFrame([(values,)], "a array<long>")
-    got = with_exclusive_prefix_sums(df, "a", "p").first()["p"]
+    got = df.select(exclusive_prefix_sums("a").alias("p")).first()["p"]
     expected, total = [], 0
     for v in values:
         expected.append(total)
