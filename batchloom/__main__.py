@@ -29,7 +29,14 @@ def _jobs():
         "sorted-lookup": (lambda s, i, o: products.run_lookup(s, i, o, "merge"), "Product names by sort-merge lookup, ordered by code"),
         "matrix-add": (matrices.run_matrix_add, "Sum of every matrix file"),
         "matrix-multiply": (matrices.run_matrix_multiply, "Product of matrix_a and matrix_b"),
-        "pagerank": (ranking.run_pagerank, "Three rounds of the rank recurrence"),
+        "pagerank": (ranking.run_pagerank, "Three rounds of the rank recurrence (--rounds, --state to resume and report changes)"),
+        "link-distance": (ranking.run_link_distances, "Links from a start node to every reachable one (--start)"),
+        "also-listed": (videos.run_also_listed, "Videos most often related to the same videos (--k)"),
+        "rolling-week": (trips.run_rolling_week, "Daily trips per base with the total of the last seven days"),
+        "department-pay": (staff.run_department_pay, "Records and total, median and highest salary per department"),
+        "word-pairs": (corpus.run_word_pairs, "How often each word follows another"),
+        "tfidf": (corpus.run_tfidf, "TF-IDF weight of every word in every file"),
+        "choose-k": (clustering.run_choose_k, "Cost of k-means for every number of clusters (--k, --rounds)"),
         "kmeans": (clustering.run_kmeans, "K-means from eight fixed centres, or from data points (--k, --seed, --rounds)"),
     }
 
@@ -44,6 +51,16 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("output")
         if name in ("top-categories", "top-salaries"):
             p.add_argument("--k", type=int, default=None)
+        if name == "also-listed":
+            p.add_argument("--k", type=int, default=videos.RECOMMENDATIONS, help="videos kept for each video")
+        if name == "choose-k":
+            p.add_argument("--k", type=int, default=clustering.LARGEST_K, help="largest number of clusters")
+            p.add_argument("--rounds", type=int, default=clustering.ITERATIONS)
+        if name == "link-distance":
+            p.add_argument("--start", type=int, required=True, help="the node to start from")
+        if name == "pagerank":
+            p.add_argument("--rounds", type=int, default=ranking.ITERATIONS)
+            p.add_argument("--state", default=None, help="shared folder that keeps finished rounds")
         if name == "salary-selection":
             p.add_argument("--threshold", type=int, default=staff.SALARY_THRESHOLD)
         if name == "kmeans":
@@ -65,6 +82,14 @@ def main(argv: list[str] | None = None) -> int:
         staff.run_top_salaries(spark, args.input, args.output, args.k)
     elif args.job == "salary-selection":
         staff.run_salary_selection(spark, args.input, args.output, args.threshold)
+    elif args.job == "also-listed":
+        videos.run_also_listed(spark, args.input, args.output, args.k)
+    elif args.job == "choose-k":
+        clustering.run_choose_k(spark, args.input, args.output, args.k, args.rounds)
+    elif args.job == "link-distance":
+        ranking.run_link_distances(spark, args.input, args.output, args.start)
+    elif args.job == "pagerank":
+        ranking.run_pagerank(spark, args.input, args.output, args.rounds, args.state)
     elif args.job == "kmeans":
         clustering.run_kmeans(spark, args.input, args.output, args.k, args.seed, args.rounds)
     else:

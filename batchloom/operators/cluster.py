@@ -144,3 +144,33 @@ def kmeans(
     rounds = kmeans_rounds(valid, start, iterations, coords)
     last = rounds[-1] if rounds else Round(start, [0] * len(start))
     return centers_frame(points.sparkSession, last, coords)
+
+
+def first_points(points: DataFrame, k: int, order_by: str, coords: list[str]) -> Centers:
+    """The first ``k`` distinct points in ascending ``order_by``; fewer if there are fewer."""
+    firsts = points.groupBy(*coords).agg(F.min(order_by).alias("__first")).orderBy("__first").limit(k)
+    return [tuple(float(r[c]) for c in coords) for r in firsts.collect()]
+
+
+def costs_by_k(points: DataFrame, start: Centers, iterations: int, coords: list[str]) -> list[float]:
+    """Remaining cost of clustering into 1, 2, ... ``len(start)`` clusters, each from the first centres of ``start``.
+
+    All models are fitted side by side, so every round scans the points once. The
+    cost is the sum of squared distances to the centres that the last round has
+    made. It comes from the same scan: moving a centre to the mean of its points
+    lowers their sum of squares by their number times the squared step.
+    """
+    if iterations < 1:
+        raise ValueError("iterations must be positive")
+    models, costs = [start[: k + 1] for k in range(len(start))], [0.0] * len(start)
+    for _ in range(iterations if start else 0):
+        nearest = [F.array(*[F.struct(squared_distance_to(coords, c).alias("cost"), F.lit(i).alias("cluster")) for i, c in enumerate(centers)]) for centers in models]
+        found = F.array(*[F.struct(F.lit(k).alias("model"), F.array_min(options).alias("to")) for k, options in enumerate(nearest)])
+        sums = [F.sum(c).alias(c) for c in coords] + [F.sum("__m.to.cost").alias("cost"), F.count(F.lit(1)).alias("size")]
+        rows = points.select(*coords, F.explode(found).alias("__m")).groupBy("__m.model", "__m.to.cluster").agg(*sums).collect()
+        models, costs = [list(centers) for centers in models], [0.0] * len(start)
+        for r in rows:  # one row per model and cluster
+            old, new = models[r["model"]][r["cluster"]], tuple(r[c] / r["size"] for c in coords)
+            models[r["model"]][r["cluster"]] = new
+            costs[r["model"]] += r["cost"] - r["size"] * sum((a - b) ** 2 for a, b in zip(new, old))
+    return costs

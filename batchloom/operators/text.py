@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchloom.operators.ordering import with_running_max
 from batchloom.functions import fields, strip, tokens, utf16_length, exclusive_prefix_sums
 
 RULES = ("whitespace", "space")
@@ -148,3 +149,33 @@ def document_frequency(words: DataFrame) -> DataFrame:
     return per_file.groupBy("word").agg(
         F.count(F.lit(1)).alias("files"), F.sum("__n").alias("postings")
     )
+
+
+def posting_gaps(offsets: DataFrame) -> DataFrame:
+    """``(word, file_name, postings, first_offset, gaps_by_bits)`` of every word and file.
+
+    ``gaps_by_bits`` counts the differences between neighbouring offsets by their
+    number of binary digits (0 for equal offsets), which tells how large a compressed
+    posting list would be. Neighbours are found in a sorted order that many tasks
+    share, so a very frequent word isn't held by one of them.
+    """
+    ordered = with_running_max(offsets, ["word", "file_name"], ["offset"], "offset", "__before")
+    gap = F.col("offset") - F.col("__before")
+    bits = F.when(gap == 0, 0).otherwise(F.length(F.bin(gap))).alias("bits")
+    counted = ordered.groupBy("word", "file_name", bits).agg(F.count(F.lit(1)).alias("gaps"), F.min("offset").alias("__first"))
+    # The first posting has no gap, and its null is left out of the list.
+    entry = F.when(F.col("bits").isNotNull(), F.struct("bits", "gaps"))
+    return counted.groupBy("word", "file_name").agg(
+        F.sum("gaps").alias("postings"), F.min("__first").alias("first_offset"), F.sort_array(F.collect_list(entry)).alias("gaps_by_bits")
+    )
+
+
+def tf_idf(counts: DataFrame, files: int) -> DataFrame:
+    """``(file_name, word, occurrences, files, tfidf)`` from ``counts(file_name, word, count)`` over ``files`` files.
+
+    ``tfidf`` is ``occurrences * ln(files / files with the word)``, so a word in every
+    file has 0.
+    """
+    containing = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    weight = F.col("count") * F.log(F.lit(float(files)) / F.col("files"))
+    return counts.join(containing, "word").select("file_name", "word", F.col("count").alias("occurrences"), "files", weight.alias("tfidf"))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchloom.operators import cluster as K
-from batchloom.sources import read_lines, read_points, write_lines
+from batchloom.sources import read_lines, read_lines_with_offsets, read_points, write_lines
 from batchloom.tables import table
 
 COORDS = ["x", "y"]
 ITERATIONS = 3
+#: Numbers of clusters compared when looking for the right one.
+LARGEST_K = 10
 # The fixed starting centres, indexed 0-7.
 START_CENTERS = [(-60.0, -60.0), (-60.0, 0.0), (-60.0, 60.0), (0.0, -60.0),
                  (0.0, 60.0), (60.0, -60.0), (60.0, 0.0), (60.0, 60.0)]
@@ -94,3 +96,21 @@ def kmeans_seeded_fit(spark: SparkSession, tables: str, k: int = 8, seed: int =
     points = _points(spark, tables)
     centers = K.init_centers(points, k, seed, COORDS)
     return K.centers_frame(spark, fit(points, centers, iterations)[-1], COORDS)
+
+
+def costs_frame(points: DataFrame, order_by: str, largest: int, iterations: int) -> DataFrame:
+    """``(k, cost)`` for 1 to ``largest`` clusters that start from the first distinct points."""
+    costs = K.costs_by_k(points, K.first_points(points, largest, order_by, COORDS), iterations, COORDS)
+    return points.sparkSession.createDataFrame([(k + 1, c) for k, c in enumerate(costs)], "k int, cost double")
+
+
+def run_choose_k(spark: SparkSession, input_dir: str, output_dir: str, largest: int = LARGEST_K, iterations: int = ITERATIONS) -> None:
+    """Write ``k TAB cost`` for every number of clusters up to ``largest``, from the ``x y`` points of a folder."""
+    lines = read_lines_with_offsets(spark, input_dir).withColumn("place", F.struct("file_name", "line_offset"))
+    pts = read_points(lines, keep=("place",)).select("place", F.get("features", 0).alias("x"), F.get("features", 1).alias("y"))
+    frame = costs_frame(K.finite_points(pts, COORDS), "place", largest, iterations)
+    write_lines(frame.orderBy("k").coalesce(1), output_dir, F.concat_ws("\t", "k", "cost"))
+
+
+def kmeans_choose_k_job(spark: SparkSession, tables: str) -> DataFrame:
+    return costs_frame(_points(spark, tables), "point_id", LARGEST_K, ITERATIONS)

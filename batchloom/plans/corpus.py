@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchloom.operators import text as T
+from batchloom.functions import tokens
 from batchloom.operators.ordering import top_k, with_global_position
+from batchloom.operators.pairs import neighbour_counts
+from batchloom.session import checkpoint_dir
 from batchloom.sources import read_lines, read_lines_with_offsets, write_lines, write_text
 from batchloom.tables import table
 
@@ -124,3 +127,40 @@ def document_frequency(spark: SparkSession, tables: str) -> DataFrame:
 
 def inverted_index_text(spark: SparkSession, tables: str) -> DataFrame:
     return index_text(index_postings(corpus(spark, tables)))
+
+
+def posting_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    return T.posting_gaps(T.token_offsets(corpus(spark, tables)))
+
+
+# Search and language statistics ----------------------------------------------
+
+def word_weights(lines: DataFrame) -> DataFrame:
+    """TF-IDF of every word in every file; files without a word count as files too."""
+    checkpoint_dir(lines.sparkSession)
+    counts = T.word_count(lines, by=["file_name"]).checkpoint()
+    return T.tf_idf(counts, lines.select("file_name").distinct().count())
+
+
+def run_tfidf(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write ``word TAB file TAB tfidf`` lines; replaces the output."""
+    write_lines(word_weights(read_lines(spark, input_dir)), output_dir, F.concat_ws("\t", "word", "file_name", "tfidf"))
+
+
+def tfidf_job(spark: SparkSession, tables: str) -> DataFrame:
+    return word_weights(corpus(spark, tables))
+
+
+def word_pairs(lines: DataFrame) -> DataFrame:
+    """How often each word follows another in the same line."""
+    return neighbour_counts(lines, tokens("line"))
+
+
+def run_word_pairs(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write ``word next_word TAB count TAB share`` lines; replaces the output."""
+    line = F.concat_ws("\t", F.concat_ws(" ", "word", "next_word"), "count", "share")
+    write_lines(word_pairs(read_lines(spark, input_dir)), output_dir, line)
+
+
+def word_pair_frequency_job(spark: SparkSession, tables: str) -> DataFrame:
+    return word_pairs(corpus(spark, tables))

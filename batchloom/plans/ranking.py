@@ -1,13 +1,13 @@
-"""Node ranks over adjacency lines with the damped rank recurrence."""
+"""Node ranks over adjacency lines with the damped rank recurrence, and distances between nodes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchloom.operators.graph import edges_from_lists, pagerank, pagerank_step as one_round
+from batchloom.operators.graph import edges_from_lists, link_distances, pagerank, rank_changes, pagerank_step as one_round
 from batchloom.operators.ordering import top_k
-from batchloom.session import checkpoint_dir
+from batchloom.session import scratch_path
 from batchloom.sources import read_adjacency, read_lines, write_text
 from batchloom.tables import table
 
@@ -15,10 +15,19 @@ ITERATIONS = 3
 DAMPING = 0.85
 
 
-def run_pagerank(spark: SparkSession, input_dir: str, output_dir: str, iterations: int = ITERATIONS) -> None:
-    """Rank the nodes of ``src t1 t2 ...`` adjacency files; write ``node TAB rank`` lines."""
+def run_pagerank(spark: SparkSession, input_dir: str, output_dir: str, iterations: int = ITERATIONS, state_dir: str | None = None) -> None:
+    """Rank the nodes of ``src t1 t2 ...`` adjacency files; write ``node TAB rank`` lines.
+
+    With ``state_dir`` a run that was stopped goes on after its last finished round, and
+    ``<output>_changes`` gets a ``round TAB change TAB sum of ranks`` line for each round.
+    """
     edges = read_adjacency(read_lines(spark, input_dir))
-    write_text(pagerank(edges, iterations, DAMPING), output_dir, "node", "rank")
+    if state_dir is None:
+        write_text(pagerank(edges, iterations, DAMPING), output_dir, "node", "rank")
+        return
+    ranks, changes = rank_changes(edges, iterations, DAMPING, state_dir)
+    write_text(ranks, output_dir, "node", "rank")
+    write_text(changes.orderBy("round").coalesce(1), output_dir + "_changes", "round", F.concat_ws("\t", "change", "rank_sum"))
 
 
 def _edges(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,13 +47,28 @@ def pagerank_step(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pagerank_30_rounds(spark: SparkSession, tables: str, state_dir: str | None = None) -> DataFrame:
-    """Thirty rounds; finished rounds are kept in ``state_dir`` so a rerun resumes."""
-    # The session's own checkpoint folder has a new name each time; its parent stays.
-    state = state_dir or checkpoint_dir(spark).rstrip("/").rpartition("/")[0] + "/pagerank-rounds"
-    return pagerank(_edges(spark, tables), 30, DAMPING, state_dir=state)
+    """Thirty rounds; a run with the ``state_dir`` of one that was stopped resumes it."""
+    return pagerank(_edges(spark, tables), 30, DAMPING, state_dir=state_dir or scratch_path(spark, "rank-rounds"))
+
+
+def pagerank_convergence_job(spark: SparkSession, tables: str, state_dir: str | None = None) -> DataFrame:
+    """How much the ranks still change in each of thirty rounds."""
+    return rank_changes(_edges(spark, tables), 30, DAMPING, state_dir)[1]
 
 
 def top_ranked_nodes(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     ranks = pagerank(_edges(spark, tables), ITERATIONS, DAMPING)
     best = top_k(ranks, [F.desc("rank"), F.asc("node")], k, out="rank_pos")
     return best.select("rank_pos", "node", "rank")
+
+
+def run_link_distances(spark: SparkSession, input_dir: str, output_dir: str, start: int) -> None:
+    """Write ``node TAB hops`` for every node that can be reached from ``start``; replaces the output."""
+    edges = read_adjacency(read_lines(spark, input_dir))
+    write_text(link_distances(edges, start), output_dir, "node", "hops")
+
+
+def link_distance_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Distances from the smallest node that links to another one."""
+    edges = _edges(spark, tables)
+    return link_distances(edges, edges.where("src <> dst").agg(F.min("src")).first()[0])

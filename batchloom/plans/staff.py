@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from batchloom.operators.ordering import top_k, with_group_position
 from batchloom.operators.relational import select_at_least
+from batchloom.session import checkpoint_dir
 from batchloom.sources import read_lines_with_offsets, write_lines
 from batchloom.sources.records import STAFF_COLUMNS, parse_staff, rejects, valid, write_rejects
 from batchloom.tables import table
@@ -101,3 +102,34 @@ def department_top_salary_order(spark: SparkSession, tables: str) -> DataFrame:
 
 def staff_conflicting_ids(spark: SparkSession, tables: str) -> DataFrame:
     return conflicting_ids(_lines(spark, tables))
+
+
+def department_pay(records: DataFrame) -> DataFrame:
+    """``(dept_id, records, total_salary, median_salary, top_salary)`` of every department.
+
+    The median is the salary at the middle place of the department's order, or the
+    mean of both middle ones. Places come from a sort that many tasks share, so a
+    department with very many records isn't held by one of them.
+    """
+    checkpoint_dir(records.sparkSession)
+    pay = records.select("dept_id", "salary").checkpoint()
+    totals = pay.groupBy("dept_id").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("salary").alias("total_salary"), F.max("salary").alias("top_salary")
+    )
+    placed = with_group_position(pay, ["dept_id"], ["salary"]).join(totals, "dept_id")
+    middle = F.col("position").isin(F.expr("(records + 1) div 2"), F.expr("records div 2 + 1"))
+    medians = placed.where(middle).groupBy("dept_id", "records", "total_salary", "top_salary").agg(F.avg("salary").alias("median_salary"))
+    return medians.select("dept_id", "records", "total_salary", "median_salary", "top_salary")
+
+
+def run_department_pay(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write ``dept_id|records|total|median|top`` lines; bad numbers go to ``<output>_quarantine``."""
+    checkpoint_dir(spark)
+    parsed = parse_staff(read_lines_with_offsets(spark, input_dir)).checkpoint()
+    pay = department_pay(valid(parsed, STAFF_COLUMNS))
+    write_lines(pay, output_dir, F.concat_ws("|", *pay.columns))
+    write_rejects(parsed, output_dir)
+
+
+def department_pay_job(spark: SparkSession, tables: str) -> DataFrame:
+    return department_pay(staff(_lines(spark, tables)))

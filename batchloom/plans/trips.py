@@ -7,13 +7,14 @@ other line, headers included, goes to a quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchloom.operators.ordering import with_running_max
 from batchloom.operators.relational import weekday_totals
+from batchloom.session import checkpoint_dir
 from batchloom.sources import read_lines_with_offsets, write_lines
-from batchloom.sources.records import TRIP_COLUMNS, parse_trips, rejects, valid, with_weekday
+from batchloom.sources.records import TRIP_COLUMNS, parse_trips, rejects, valid, with_weekday, write_rejects
 from batchloom.tables import table
 
 # Output order is trips, then vehicles, although the input lists vehicles first.
@@ -87,3 +88,26 @@ def trip_weekdays(spark: SparkSession, tables: str) -> DataFrame:
     return with_weekday(trips(_lines(spark, tables))).select(
         "file_name", "line_offset", "base", "trip_date", "weekday"
     )
+
+
+def rolling_week(records: DataFrame) -> DataFrame:
+    """``(base, trip_date, trips, week_trips)``: trips of a day, and of the seven calendar days that end with it.
+
+    Trips are summed per day first, so a base holds no more rows than there are days.
+    """
+    days = records.groupBy("base", "trip_date").agg(F.sum("trips").alias("trips"))
+    week = Window.partitionBy("base").orderBy(F.unix_date("trip_date")).rangeBetween(-6, Window.currentRow)
+    return days.withColumn("week_trips", F.sum("trips").over(week))
+
+
+def run_rolling_week(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write ``base,date TAB trips,week_trips`` lines; rejected lines go to ``<output>_quarantine``."""
+    checkpoint_dir(spark)
+    parsed = parse_trips(read_lines_with_offsets(spark, input_dir)).checkpoint()
+    key, value = F.concat_ws(",", "base", "trip_date"), F.concat_ws(",", "trips", "week_trips")
+    write_lines(rolling_week(valid(parsed, TRIP_COLUMNS)), output_dir, F.concat_ws("\t", key, value))
+    write_rejects(parsed, output_dir)
+
+
+def rolling_week_trips_job(spark: SparkSession, tables: str) -> DataFrame:
+    return rolling_week(trips(_lines(spark, tables)))

@@ -50,9 +50,10 @@ def read_adjacency(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def read_points(lines: DataFrame, line: str = "line") -> DataFrame:
-    """``x y`` lines as ``features`` arrays of two doubles; shorter lines are skipped."""
+def read_points(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``x y`` lines as ``features`` arrays of two doubles, after the columns ``keep``; shorter lines are skipped."""
     t = tokens(line)
     return lines.where(F.size(t) >= 2).select(
+        *keep,
         F.array(F.get(t, 0).cast("double"), F.get(t, 1).cast("double")).alias("features")
     )
