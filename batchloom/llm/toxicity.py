@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,7 @@ PUNCTUATION = ".,;:!?()[]{}<>\"'`´“”„«»…#%&*$|-_/\\~=+"
 
 _SPACED = re.compile(r"(?<!\w)[^\s|](?:[ .\-_][^\s|]){2,}(?!\w)")
 _TWICE = re.compile(r"([^\W\d_])\1")
+_REPEATED = re.compile(r"(.)\1+")
 _SIGN = re.compile(f"[{re.escape(''.join(LOOK_ALIKES))}]")
 
 
@@ -109,6 +111,15 @@ class ToxicityModel:
     def __getstate__(self):
         return self.__dict__ | {"cache": {}}
 
+    @cached_property
+    def _letters(self) -> str:
+        """The words with a rate, each letter once where it is repeated."""
+        return "\n".join(_REPEATED.sub(r"\1", word) for word in self.rates)
+
+    @cached_property
+    def _shortest(self) -> int:
+        return min(map(len, self.rates), default=0)
+
     def toxic_words(self, token: str) -> list[str]:
         """The words with a rate in ``token``, as they are written and restored."""
         word = token.strip(PUNCTUATION)
@@ -121,6 +132,9 @@ class ToxicityModel:
             return []
         if not any(c.isalpha() for c in token):
             return []
+        # Letters in a row stay in one word in every reading, and signs add no more letters than they are.
+        if word.isalpha() and len(token) - len(word) < self._shortest and _REPEATED.sub(r"\1", word) not in self._letters:
+            return []
         written = "".join(c if c.isalpha() else " " for c in token).split()
         return [w for w in {*written, *restore(token, self.spelling)} if w in self.rates]
 
