@@ -31,12 +31,15 @@ def _jobs():
         "matrix-multiply": (matrices.run_matrix_multiply, "Product of matrix_a and matrix_b"),
         "pagerank": (ranking.run_pagerank, "Three rounds of the rank recurrence (--rounds, --state to resume and report changes)"),
         "link-distance": (ranking.run_link_distances, "Links from a start node to every reachable one (--start)"),
+        "link-groups": (ranking.run_link_groups, "Groups of nodes connected by links, whatever their direction"),
         "also-listed": (videos.run_also_listed, "Videos most often related to the same videos (--k)"),
+        "most-viewed": (videos.run_most_viewed, "Most viewed videos of every category (--k)"),
         "rolling-week": (trips.run_rolling_week, "Daily trips per base with the total of the last seven days"),
         "department-pay": (staff.run_department_pay, "Records and total, median and highest salary per department"),
         "word-pairs": (corpus.run_word_pairs, "How often each word follows another"),
         "tfidf": (corpus.run_tfidf, "TF-IDF weight of every word in every file"),
         "choose-k": (clustering.run_choose_k, "Cost of k-means for every number of clusters (--k, --rounds)"),
+        "dense-clusters": (clustering.run_dense_clusters, "Density clusters and outliers of 'id x y' points (--radius, --min-points)"),
         "kmeans": (clustering.run_kmeans, "K-means from eight fixed centres, or from data points (--k, --seed, --rounds)"),
     }
 
@@ -53,6 +56,11 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument("--k", type=int, default=None)
         if name == "also-listed":
             p.add_argument("--k", type=int, default=videos.RECOMMENDATIONS, help="videos kept for each video")
+        if name == "most-viewed":
+            p.add_argument("--k", type=int, default=videos.MOST_VIEWED, help="videos kept for each category")
+        if name == "dense-clusters":
+            p.add_argument("--radius", type=float, default=clustering.RADIUS)
+            p.add_argument("--min-points", type=int, default=clustering.MIN_POINTS)
         if name == "choose-k":
             p.add_argument("--k", type=int, default=clustering.LARGEST_K, help="largest number of clusters")
             p.add_argument("--rounds", type=int, default=clustering.ITERATIONS)
@@ -71,11 +79,23 @@ def main(argv: list[str] | None = None) -> int:
     joins.add_argument("products")
     joins.add_argument("codes")
     joins.add_argument("output_prefix")
+    unmatched = sub.add_parser("unmatched-codes", help="Product codes without an entry, and the known codes probably meant")
+    unmatched.add_argument("products")
+    unmatched.add_argument("codes")
+    unmatched.add_argument("output")
+    search = sub.add_parser("phrase-search", help="Every place where one of many phrases occurs word for word")
+    search.add_argument("input")
+    search.add_argument("phrases", help="text with one phrase a line")
+    search.add_argument("output")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"batchloom {args.job}").getOrCreate()
     if args.job == "four-joins":
         products.run_four_joins(spark, args.products, args.codes, args.output_prefix)
+    elif args.job == "unmatched-codes":
+        products.run_unmatched_codes(spark, args.products, args.codes, args.output)
+    elif args.job == "phrase-search":
+        corpus.run_phrase_search(spark, args.input, args.phrases, args.output)
     elif args.job == "top-categories" and args.k is not None:
         videos.run_top_categories(spark, args.input, args.output, args.k)
     elif args.job == "top-salaries" and args.k is not None:
@@ -84,6 +104,10 @@ def main(argv: list[str] | None = None) -> int:
         staff.run_salary_selection(spark, args.input, args.output, args.threshold)
     elif args.job == "also-listed":
         videos.run_also_listed(spark, args.input, args.output, args.k)
+    elif args.job == "most-viewed":
+        videos.run_most_viewed(spark, args.input, args.output, args.k)
+    elif args.job == "dense-clusters":
+        clustering.run_dense_clusters(spark, args.input, args.output, args.radius, args.min_points)
     elif args.job == "choose-k":
         clustering.run_choose_k(spark, args.input, args.output, args.k, args.rounds)
     elif args.job == "link-distance":

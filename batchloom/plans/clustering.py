@@ -1,12 +1,14 @@
-"""Two-dimensional k-means over the points table or ``x y`` text files."""
+"""Two-dimensional k-means and density clusters over the points table or text files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchloom.functions import tokens
 from batchloom.operators import cluster as K
-from batchloom.sources import read_lines, read_lines_with_offsets, read_points, write_lines
+from batchloom.operators.density import dense_clusters
+from batchloom.sources import read_lines, read_lines_with_offsets, read_points, write_lines, write_text
 from batchloom.tables import table
 
 COORDS = ["x", "y"]
@@ -17,6 +19,9 @@ LARGEST_K = 10
 START_CENTERS = [(-60.0, -60.0), (-60.0, 0.0), (-60.0, 60.0), (0.0, -60.0),
                  (0.0, 60.0), (60.0, -60.0), (60.0, 0.0), (60.0, 60.0)]
 DEFAULT_SEED = 42
+# Density clusters: how near is near, and how many points make a place dense.
+RADIUS = 1.0005
+MIN_POINTS = 5
 
 
 def _points(spark: SparkSession, tables: str) -> DataFrame:
@@ -114,3 +119,15 @@ def run_choose_k(spark: SparkSession, input_dir: str, output_dir: str, largest:
 
 def kmeans_choose_k_job(spark: SparkSession, tables: str) -> DataFrame:
     return costs_frame(_points(spark, tables), "point_id", LARGEST_K, ITERATIONS)
+
+
+def run_dense_clusters(spark: SparkSession, input_dir: str, output_dir: str, radius: float = RADIUS, min_points: int = MIN_POINTS) -> None:
+    """Write ``point_id TAB cluster``, ``null`` for outliers, from ``point_id x y`` lines; others are skipped."""
+    t = tokens("line")
+    fields = [F.get(t, 0).try_cast("bigint").alias("point_id"), F.get(t, 1).try_cast("double").alias("x"), F.get(t, 2).try_cast("double").alias("y")]
+    pts = K.finite_points(read_lines(spark, input_dir).select(*fields).where("point_id IS NOT NULL"), COORDS)
+    write_text(dense_clusters(pts, radius, min_points), output_dir, "point_id", "cluster", null_text="null")
+
+
+def dense_clusters_job(spark: SparkSession, tables: str) -> DataFrame:
+    return dense_clusters(_points(spark, tables), RADIUS, MIN_POINTS)

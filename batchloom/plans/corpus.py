@@ -13,6 +13,7 @@ from batchloom.operators import text as T
 from batchloom.functions import tokens
 from batchloom.operators.ordering import top_k, with_global_position
 from batchloom.operators.pairs import neighbour_counts
+from batchloom.operators.phrases import find_phrases
 from batchloom.session import checkpoint_dir
 from batchloom.sources import read_lines, read_lines_with_offsets, write_lines, write_text
 from batchloom.tables import table
@@ -164,3 +165,9 @@ def run_word_pairs(spark: SparkSession, input_dir: str, output_dir: str) -> None
 
 def word_pair_frequency_job(spark: SparkSession, tables: str) -> DataFrame:
     return word_pairs(corpus(spark, tables))
+
+
+def run_phrase_search(spark: SparkSession, input_dir: str, phrases: str, output_dir: str) -> None:
+    """Write ``phrase TAB file TAB line_offset TAB position`` for every place of the phrases, one a line in ``phrases``."""
+    found = find_phrases(read_lines_with_offsets(spark, input_dir), read_lines(spark, phrases), "line")
+    write_lines(found, output_dir, F.concat_ws("\t", "phrase", "file_name", "line_offset", "position"))

@@ -7,13 +7,15 @@ list is first reduced to its latest entry per code (largest ``entry_id``).
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchloom.operators.joins import join, latest_per_key, lookup
 from batchloom.operators.ordering import top_k, with_group_position
 from batchloom.sources import read_lines, read_lines_with_offsets, read_tagged, write_lines
-from batchloom.functions import fields, render
+from batchloom.functions import fields, render, strip
 from batchloom.tables import table
 
 PRODUCT_COLUMNS = ["product_id", "price", "code"]
@@ -229,3 +231,35 @@ def code_name_conflicts(spark: SparkSession, tables: str) -> DataFrame:
         .where(F.col("names") > 1)
         .select("code", "entries", "names", F.col("name").alias("latest_name"))
     )
+
+
+# Codes without a name -------------------------------------------------------
+
+def _loosely(code: str) -> Column:
+    """A code without outer blanks and control characters, A-Z as a-z."""
+    return F.translate(strip(F.col(code)), ascii_uppercase, ascii_lowercase)
+
+
+def unmatched_codes(products: DataFrame, codes: DataFrame) -> DataFrame:
+    """``(code, products, candidates)`` for every product code that no entry has exactly.
+
+    ``candidates`` are the known codes that differ only in outer blanks or in the case of
+    A-Z, in binary order. Products are counted per code before any join, so a code of very
+    many products is one row.
+    """
+    counts = products.groupBy("code").agg(F.count(F.lit(1)).alias("products"))
+    known = codes.select("code").where("code IS NOT NULL").distinct()
+    unmatched = counts.join(known, "code", "left_anti").withColumn("__loose", _loosely("code"))
+    meant = known.groupBy(_loosely("code").alias("__loose")).agg(F.sort_array(F.collect_list("code")).alias("candidates"))
+    none = F.array().cast("array<string>")
+    return unmatched.join(meant, "__loose", "left").select("code", "products", F.coalesce("candidates", none).alias("candidates"))
+
+
+def run_unmatched_codes(spark: SparkSession, products_dir: str, codes_dir: str, output_dir: str) -> None:
+    """Write ``code TAB products TAB candidates`` lines, candidates separated by ``|``; replaces the output."""
+    found = unmatched_codes(_read_products(spark, products_dir), _read_codes(spark, codes_dir))
+    write_lines(found, output_dir, render("\t", "code", "products", F.array_join("candidates", "|")))
+
+
+def unmatched_codes_job(spark: SparkSession, tables: str) -> DataFrame:
+    return unmatched_codes(_products(spark, tables), _codes(spark, tables))

@@ -1,13 +1,14 @@
-"""Node ranks over adjacency lines with the damped rank recurrence, and distances between nodes."""
+"""Node ranks over adjacency lines with the damped rank recurrence, distances between nodes, and connected groups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchloom.operators.graph import edges_from_lists, link_distances, pagerank, rank_changes, pagerank_step as one_round
+from batchloom.functions import tokens
+from batchloom.operators.graph import connected_groups, edges_from_lists, link_distances, pagerank, rank_changes, pagerank_step as one_round
 from batchloom.operators.ordering import top_k
-from batchloom.session import scratch_path
+from batchloom.session import scratch_path, stored
 from batchloom.sources import read_adjacency, read_lines, write_text
 from batchloom.tables import table
 
@@ -72,3 +73,22 @@ def link_distance_job(spark: SparkSession, tables: str) -> DataFrame:
     """Distances from the smallest node that links to another one."""
     edges = _edges(spark, tables)
     return link_distances(edges, edges.where("src <> dst").agg(F.min("src")).first()[0])
+
+
+def link_groups(adjacency: DataFrame) -> DataFrame:
+    """``(node, group_id, group_nodes)`` for every node in ``(src, targets)``, with or without links."""
+    groups = stored(connected_groups(adjacency.select("src", F.explode_outer("targets").alias("dst"))), "link-groups")
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_nodes"))
+    return groups.join(stored(sizes, "group-sizes"), "group_id").select("node", "group_id", "group_nodes")
+
+
+def run_link_groups(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write ``node TAB group_id`` for every node of ``src t1 t2 ...`` files; replaces the output."""
+    ids = F.transform(tokens("line"), lambda t: t.cast("bigint"))
+    lines = read_lines(spark, input_dir).select(ids.alias("ids")).where(F.size("ids") > 0)
+    adjacency = lines.select(F.get("ids", 0).alias("src"), F.slice("ids", F.lit(2), F.size("ids")).alias("targets"))
+    write_text(connected_groups(adjacency.select("src", F.explode_outer("targets").alias("dst"))), output_dir, "node", "group_id")
+
+
+def link_components_job(spark: SparkSession, tables: str) -> DataFrame:
+    return link_groups(table(spark, tables, "link_lines"))
