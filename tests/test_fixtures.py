@@ -208,6 +208,16 @@ def test_product_is_exact_in_64_bits(spark):
     assert as_dict(matrix_multiply(big, big)) == {(0, 0): 10000000000}
 
 
+def test_terms_of_a_large_product_are_summed_where_they_are_made(spark, monkeypatch):
+    monkeypatch.setattr("batchloom.operators.matrix.BLOCK_CELLS", 100)
+    dense = spark.range(900).selectExpr("id div 30 AS row_id", "id % 30 AS col_id", "id % 7 - 3 AS value")
+    product = matrix_multiply(dense, dense)
+    value = lambda i, j: (30 * i + j) % 7 - 3
+    assert as_dict(product) == {(i, j): sum(value(i, x) * value(x, j) for x in range(30)) for i in range(30) for j in range(30)}
+    plan = product._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[1]
+    assert plan.count("Exchange hashpartitioning(block") == plan.count("Exchange hashpartitioning(") == 2
+
+
 def test_pagerank_rounds(spark):
     edges = spark.createDataFrame([(0, 1), (0, 2), (1, 2), (2, 1), (2, 3)], "src long, dst long")
     expected = {
