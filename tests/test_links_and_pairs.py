@@ -47,6 +47,13 @@ def test_rank_changes_resume_and_fit_the_ranks(spark, tmp_path):
     assert rank_changes(edges.where("src > 99"), 3)[1].count() == 0
 
 
+def test_rounds_keep_their_changes_ready(spark, tmp_path):
+    rank_changes(spark.range(500).selectExpr("id AS src", "id * 7 % 500 AS dst"), 2, state_dir=f"{tmp_path}/state")
+    (first,) = (tmp_path / "state").glob("*/run=0/round=1")
+    rounds = spark.read.parquet(str(first))
+    assert rounds.count() == 1 and {"change", "rank_sum"} < set(rounds.columns)
+
+
 def test_listed_together_by_brute_force(spark):
     lists = {g: {(g * 7 + i * i) % 11 for i in range(g % 6)} | {99} for g in range(40)}
     rows = [(g, str(m)) for g, members in lists.items() for m in members] * 2
